@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stored result tables and checkpoints go here, so every executor can read them back.
-    The setting is required: a machine-local folder would not survive executor loss.
+    On a cluster the setting is required: a machine-local folder would not survive the
+    loss of an executor. A local-mode session, which runs on one machine, gets a fresh
+    temporary folder when the setting is missing.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            )
+        path = tempfile.mkdtemp(prefix="credspark-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
