@@ -105,8 +105,10 @@ def prior_application_summary(prior: DataFrame) -> DataFrame:
 INSTALLMENT_SUMMARY_SQL = """
 SELECT SK_ID_CURR, count(*)::BIGINT AS total_fills,
   avg(CASE WHEN DAYS_ENTRY_PAYMENT <= DAYS_INSTALMENT THEN 1.0 ELSE 0.0 END) AS on_time_rate,
-  avg(greatest(DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT, 0)) AS avg_days_late,
-  avg(greatest(AMT_INSTALMENT - AMT_PAYMENT, 0)) AS avg_shortfall,
+  avg(CASE WHEN DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT > 0 THEN DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT
+           WHEN DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT <= 0 THEN 0.0 END) AS avg_days_late,
+  avg(CASE WHEN AMT_INSTALMENT - AMT_PAYMENT > 0 THEN AMT_INSTALMENT - AMT_PAYMENT
+           WHEN AMT_INSTALMENT - AMT_PAYMENT <= 0 THEN 0.0 END) AS avg_shortfall,
   avg(CASE WHEN AMT_PAYMENT = 0 THEN 1.0 ELSE 0.0 END) AS missed_payment_rate,
   avg(CASE WHEN DAYS_ENTRY_PAYMENT >= -180 THEN
       CASE WHEN DAYS_ENTRY_PAYMENT <= DAYS_INSTALMENT THEN 1.0 ELSE 0.0 END END) AS recent_on_time_rate,

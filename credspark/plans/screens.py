@@ -14,7 +14,7 @@ from credspark.operators.screening import candidate_states, interaction_screen,
 from credspark.plans.features import employment_years
 
 KEY = "SK_ID_CURR"
-EVENT = F.col("TARGET")
+EVENT = "TARGET"
 
 # Screens in report order, each with its numeric and categorical candidates.
 SECTIONS = ["ratios", "demographics", "categoricals", "installments", "bureau", "prior_applications"]
@@ -64,7 +64,7 @@ def screening_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def run_screen(rows: DataFrame, section: str) -> DataFrame:
     """``(candidate, iv, n_states, rating)`` for one screen."""
     numeric, categorical = _candidates()[section]
-    return screen(rows, EVENT, numeric, categorical)
+    return screen(rows, F.col(EVENT), numeric, categorical)
 
 
 # Interaction candidates in list order: output name -> (screen, candidate).
@@ -95,7 +95,7 @@ def run_interactions(rows: DataFrame, top_n: int = 20):
             categorical[name] = cat[cand]
     states = candidate_states(rows, numeric, categorical)
     ordered = {name: states[name] for name, _, _ in INTERACTION_CANDIDATES if name in states}
-    return interaction_screen(rows, EVENT, ordered, top_n=top_n)
+    return interaction_screen(rows, F.col(EVENT), ordered, top_n=top_n)
 
 
 # Columns banded automatically, from the application and summary tables.
