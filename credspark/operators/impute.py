@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from credspark.functions.quantiles import medians
+from credspark.functions.hashing import hash_unit
 from credspark.functions.scalars import EMPLOYED_SENTINEL, clip
 from credspark.session import cut_lineage
 
@@ -25,8 +26,6 @@ KEY = "SK_ID_CURR"
 SEARCH_COLUMNS = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "DAYS_BIRTH",
                   "AMT_INCOME_TOTAL", "AMT_CREDIT"]
 SCORE_COLUMNS = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
-# Always-present demographic coordinates the search grid is built on.
-GRID_COLUMNS = ["DAYS_BIRTH", "AMT_INCOME_TOTAL", "AMT_CREDIT"]
 # Income types whose missing employment start is left missing.
 NOT_EMPLOYED_TYPES = ["Pensioner", "Unemployed"]
 
@@ -117,8 +116,8 @@ def _all(preds):
     return out
 
 
-def _mask_subsets(mask: int) -> list[int]:
-    bits = [b for b in range(len(GRID_COLUMNS)) if mask >> b & 1]
+def _mask_subsets(mask: int, n_axes: int) -> list[int]:
+    bits = [b for b in range(n_axes) if mask >> b & 1]
     out = []
     for r in range(len(bits) + 1):
         for combo in itertools.combinations(bits, r):
@@ -126,8 +125,29 @@ def _mask_subsets(mask: int) -> list[int]:
     return out
 
 
+def _grid_axes(z: DataFrame, dims: Sequence[str], score_columns: Sequence[str],
+               n_axes: int) -> list[list[int]]:
+    """Per score column, the coordinates to grid on: the ones (other than the score itself)
+    with the widest spread of present values, judged by non-null share x interquartile range.
+
+    The choice only affects how much the grid prunes, never the result.
+    """
+    q = z.agg(*[F.percentile_approx(F.col(f"z_{d}"), [0.25, 0.75], 1000).alias(f"q_{d}") for d in dims],
+              *[F.avg(F.col(f"z_{d}").isNotNull().cast("double")).alias(f"p_{d}") for d in dims]).first()
+    quality = {}
+    for d in dims:
+        iqr = (q[f"q_{d}"][1] - q[f"q_{d}"][0]) if q[f"q_{d}"] else 0.0
+        quality[d] = (q[f"p_{d}"] or 0.0) * (iqr or 0.0)
+    out = []
+    for c in score_columns:
+        ranked = sorted((d for d in dims if d != c), key=lambda d: (-quality[d], dims.index(d)))
+        out.append([dims.index(d) for d in ranked[:n_axes]])
+    return out
+
+
 def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] = SCORE_COLUMNS,
-               search_columns: Sequence[str] = SEARCH_COLUMNS, max_levels: int = 40) -> DataFrame:
+               search_columns: Sequence[str] = SEARCH_COLUMNS, n_axes: int = 3,
+               pilot: int = 256, salts: int = 4) -> DataFrame:
     """Fill each null score with the mean of its k nearest labelled donors, clipped to [0, 1].
 
     Space: the z-scores of ``search_columns`` (labelled mean and sample deviation). Between
@@ -137,13 +157,20 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
     fewer than k usable donors those are used; with none, the labelled mean of the score.
     Filled values are never donors.
 
-    Exact search without forming all receiver-donor pairs: donors are indexed in a grid
-    over the demographic z-coordinates, once per subset of the grid coordinates they have.
-    A receiver probes the 3^t neighbouring cells of every donor pattern on the t grid
-    coordinates both share. A donor outside that block differs by more than the cell width
-    w on a shared coordinate, so its distance exceeds ``len(search)/(len(search)-1) * w^2``.
-    A receiver is settled once its k-th candidate lies within that bound; the others retry
-    with the width doubled until one cell spans the data.
+    Exact search without forming all receiver-donor pairs. Donors are indexed in a grid of
+    cell width w over ``n_axes`` coordinates, once per subset of those coordinates they
+    have; a receiver probes the 3^t neighbouring cells, for every donor pattern, on the t
+    grid coordinates both share. Since the receiver lacks the score being filled, s is at
+    most ``len(search) - 1``, so a donor whose distance is at most ``B w^2`` (B =
+    len(search) / (len(search) - 1)) differs by at most w on every shared grid coordinate
+    and lies in the probed block.
+
+    Pass 1 probes a width set from a pilot of hashed receivers searched exactly. A receiver whose k-th candidate is within ``B w^2`` is
+    settled. Any other receiver with k candidates knows its true k-th distance is at most
+    its k-th candidate's, so pass 2 probes it at the first width w' (w doubled) with
+    ``B w'^2`` above that distance, which must contain all its true neighbours; receivers
+    with fewer than k candidates probe a width spanning the data. Both passes are joins on
+    (score, pattern, cell), so pairs are only formed between nearby rows.
 
     Returns ``(SK_ID_CURR, <score columns>)`` for every applicant.
     """
@@ -151,111 +178,129 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
     dims = list(search_columns)
     n_dims = len(dims)
     params = fit_standardizer(applicant, dims, labelled(applicant))
-    z = apply_standardizer(applicant, params, prefix="z_", keep=[KEY, "TARGET", *score_columns])
-    z = cut_lineage(z)
-    grid_idx = [dims.index(g) for g in GRID_COLUMNS]
+    z = cut_lineage(apply_standardizer(applicant, params, prefix="z_", keep=[KEY, "TARGET", *score_columns]))
+    axes = _grid_axes(z, dims, score_columns, n_axes)
     zcols = [f"z_{d}" for d in dims]
-    span_row = z.agg(*[F.min(F.col(f"z_{g}")).alias(f"lo{i}") for i, g in enumerate(GRID_COLUMNS)],
-                     *[F.max(F.col(f"z_{g}")).alias(f"hi{i}") for i, g in enumerate(GRID_COLUMNS)],
-                     F.count(F.lit(1)).alias("n")).first()
-    spans = [(span_row[f"hi{i}"] - span_row[f"lo{i}"])
-             for i in range(len(GRID_COLUMNS)) if span_row[f"hi{i}"] is not None]
-    span = max(spans) if spans else 0.0
-    n_rows = max(1, span_row["n"])
-    width = (30.0 / n_rows) ** (1.0 / len(GRID_COLUMNS))
-    bound_factor = n_dims / (n_dims - 1)
-
+    stats = z.agg(*[F.min(c).alias(f"lo_{c}") for c in zcols], *[F.max(c).alias(f"hi_{c}") for c in zcols],
+                  F.count(F.lit(1)).alias("n")).first()
+    span = max([(stats[f"hi_{c}"] - stats[f"lo_{c}"]) for c in zcols if stats[f"hi_{c}"] is not None] or [0.0])
+    w_min = (30.0 / max(1, stats["n"])) ** (1.0 / n_axes)
+    bound = n_dims / (n_dims - 1)
     means_row = labelled(applicant).agg(*[F.avg(c).alias(c) for c in score_columns]).first()
 
     coords = F.array(*[F.col(c) for c in zcols])
-    grid_mask = sum(F.when(F.col(f"z_{g}").isNotNull(), 1 << i).otherwise(0)
-                    for i, g in enumerate(GRID_COLUMNS))
-    base = z.select(KEY, "TARGET", *score_columns, coords.alias("v"),
-                    grid_mask.alias("gmask"))
+    base = z.select(KEY, "TARGET", *score_columns, coords.alias("v"))
+    axis_lit = F.array(*[F.array(*[F.lit(a) for a in ax]) for ax in axes])
+
+    def with_axes(df, vcol):
+        ax = F.element_at(axis_lit, F.col("ci") + 1)
+        g = [F.element_at(F.col(vcol), F.element_at(ax, i + 1) + 1) for i in range(n_axes)]
+        mask = sum(F.when(g[i].isNotNull(), 1 << i).otherwise(0) for i in range(n_axes))
+        return df.withColumn("_g", F.array(*g)).withColumn("_mask", mask)
 
-    # Long tables: one row per (score column, receiver) and per (score column, donor).
     recv_parts, donor_parts = [], []
     for ci, c in enumerate(score_columns):
         recv_parts.append(base.where(F.col(c).isNull())
-                          .select(F.lit(ci).alias("ci"), F.col(KEY).alias("rid"),
-                                  F.col("v").alias("rv"), F.col("gmask").alias("rmask")))
+                          .select(F.lit(ci).alias("ci"), F.col(KEY).alias("rid"), F.col("v").alias("rv")))
         donor_parts.append(base.where(F.col(c).isNotNull() & F.col("TARGET").isNotNull())
-                           .select(F.lit(ci).alias("ci"), F.col(KEY).alias("did"),
-                                   F.col("v").alias("dv"), F.col("gmask").alias("dmask"),
+                           .select(F.lit(ci).alias("ci"), F.col(KEY).alias("did"), F.col("v").alias("dv"),
                                    F.col(c).alias("dval")))
-    receivers = recv_parts[0]
-    donors = donor_parts[0]
+    receivers, donors = recv_parts[0], donor_parts[0]
     for r_, d_ in zip(recv_parts[1:], donor_parts[1:]):
         receivers, donors = receivers.unionByName(r_), donors.unionByName(d_)
-    receivers = cut_lineage(receivers)
-    donors = cut_lineage(donors)
+    receivers = cut_lineage(with_axes(receivers, "rv"))
+    donors = cut_lineage(with_axes(donors, "dv"))
 
-    all_masks = list(range(1 << len(GRID_COLUMNS)))
+    all_masks = list(range(1 << n_axes))
     subset_map = F.create_map(*itertools.chain.from_iterable(
-        (F.lit(m), F.array(*[F.lit(s) for s in _mask_subsets(m)])) for m in all_masks))
-    offsets = list(itertools.product((-1, 0, 1), repeat=len(GRID_COLUMNS)))
-
-    settled_parts = []
-    remaining = receivers
-    level = 0
-    while True:
-        w = width * (2 ** level)
-        final = level >= max_levels or w >= span or span == 0
-        cell = [F.floor(F.col("_v")[gi] / F.lit(w)).cast("long") for gi in grid_idx]
-
-        def cell_key(mask_col, cells):
-            return F.array(*[F.when((mask_col.bitwiseAND(1 << i)) != 0, cells[i]).otherwise(F.lit(0))
-                             for i in range(len(GRID_COLUMNS))])
-
-        # Donors: once per subset T of their grid pattern P, keyed (P, T, cell on T).
-        d_idx = (donors.withColumn("_v", F.col("dv"))
-                 .withColumn("tmask", F.explode(subset_map[F.col("dmask")]))
-                 .withColumn("cell", cell_key(F.col("tmask"), cell))
-                 .select("ci", "did", "dv", "dval", F.col("dmask").alias("pmask"), "tmask", "cell"))
-        # Receivers: for every donor pattern P, T = P & own pattern, the 3^|T| neighbour cells.
-        own = [F.col("_cell")[i] for i in range(len(GRID_COLUMNS))]
-        neighbour_arrays = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
-        r_probe = (remaining.withColumn("_v", F.col("rv"))
-                   .withColumn("_cell", F.array(*cell))
-                   .withColumn("pmask", F.explode(F.array(*[F.lit(m) for m in all_masks])))
-                   .withColumn("tmask", F.col("pmask").bitwiseAND(F.col("rmask")))
-                   .withColumn("_off", F.explode(neighbour_arrays))
-                   # keep one offset per cell of T: offsets on axes outside T must be 0
-                   .where(_all([(F.col("tmask").bitwiseAND(1 << i) != 0) | (F.col("_off")[i] == 0)
-                                for i in range(len(GRID_COLUMNS))]))
-                   .withColumn("cell", cell_key(F.col("tmask"),
-                                                [own[i] + F.col("_off")[i]
-                                                 for i in range(len(GRID_COLUMNS))]))
-                   .select("ci", "rid", "rv", "pmask", "tmask", "cell"))
-        pairs = r_probe.join(d_idx, on=["ci", "pmask", "tmask", "cell"], how="inner")
+        (F.lit(m), F.array(*[F.lit(x) for x in _mask_subsets(m, n_axes)])) for m in all_masks))
+    offsets = list(itertools.product((-1, 0, 1), repeat=n_axes))
+    neighbour_arrays = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
+
+    w0 = {ci: w_min for ci in range(len(score_columns))}
+    final_level = 0
+
+    def base_width():
+        return F.element_at(F.array(*[F.lit(float(w0[ci])) for ci in sorted(w0)]), F.col("ci") + 1)
+
+    def width(level_col):
+        return base_width() * F.pow(F.lit(2.0), level_col.cast("double"))
+
+    def cell_key(mask_col, cells):
+        return F.array(*[F.when(mask_col.bitwiseAND(1 << i) != 0, cells[i]).otherwise(F.lit(0))
+                         for i in range(n_axes)])
+
+    def search(recv_levels: DataFrame, levels: list[int]) -> DataFrame:
+        """Top-k candidates of receivers, each probing at its own level."""
+        d_idx = (donors.withColumn("lvl", F.explode(F.array(*[F.lit(x) for x in levels])))
+                 .withColumn("tmask", F.explode(subset_map[F.col("_mask")])))
+        d_cells = [F.floor(F.col("_g")[i] / width(F.col("lvl"))).cast("long") for i in range(n_axes)]
+        d_idx = d_idx.select("ci", "lvl", "did", "dv", "dval", F.col("_mask").alias("pmask"), "tmask",
+                             cell_key(F.col("tmask"), d_cells).alias("cell"))
+        r_cells = [F.floor(F.col("_g")[i] / width(F.col("lvl"))).cast("long") for i in range(n_axes)]
+        probe = (recv_levels.withColumn("_cell", F.array(*r_cells))
+                 .withColumn("pmask", F.explode(F.array(*[F.lit(m) for m in all_masks])))
+                 .withColumn("tmask", F.col("pmask").bitwiseAND(F.col("_mask")))
+                 .withColumn("_off", F.explode(neighbour_arrays))
+                 # one probe per neighbouring cell on T: offsets off T must be 0
+                 .where(_all([(F.col("tmask").bitwiseAND(1 << i) != 0) | (F.col("_off")[i] == 0)
+                              for i in range(n_axes)]))
+                 .select("ci", "lvl", "rid", "rv", "pmask", "tmask",
+                         cell_key(F.col("tmask"), [F.col("_cell")[i] + F.col("_off")[i]
+                                                   for i in range(n_axes)]).alias("cell")))
+        # Both sides hash-partitioned on the join keys with an explicit count: the join
+        # multiplies rows, so its input size says nothing about its work and must not be
+        # coalesced. Donors of a cell are spread over `salts` buckets so a crowded cell
+        # is joined by several tasks.
+        keys = ["ci", "lvl", "pmask", "tmask", "cell", "_salt"]
+        d_idx = d_idx.withColumn("_salt", F.pmod(F.xxhash64("did"), F.lit(salts)))
+        probe = probe.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")),
+                    spark.sparkContext.defaultParallelism)
+        pairs = probe.repartition(parts, *keys).join(d_idx.repartition(parts, *keys), on=keys, how="inner")
         diffs = [F.when(F.col("rv")[j].isNotNull() & F.col("dv")[j].isNotNull(),
                         F.pow(F.col("rv")[j] - F.col("dv")[j], 2)) for j in range(n_dims)]
         shared = sum(F.when(d.isNotNull(), 1).otherwise(0) for d in diffs)
         sumsq = sum(F.coalesce(d, F.lit(0.0)) for d in diffs)
-        cand = (pairs.select("ci", "rid", "did", "dval", shared.alias("s"), sumsq.alias("ss"))
+        cand = (pairs.select("ci", "lvl", "rid", "did", "dval", shared.alias("s"), sumsq.alias("ss"))
                 .where(F.col("s") > 0)
                 .withColumn("d2", F.lit(float(n_dims)) / F.col("s") * F.col("ss")))
-        rank_w = Window.partitionBy("ci", "rid").orderBy("d2", "did")
-        top = cand.withColumn("rk", F.row_number().over(rank_w)).where(F.col("rk") <= k)
-        per_recv = top.groupBy("ci", "rid").agg(
-            F.count(F.lit(1)).alias("m"), F.max("d2").alias("kth"), F.avg("dval").alias("fill"))
-        if final:
-            settled = per_recv
-        else:
-            settled = per_recv.where((F.col("m") >= k) & (F.col("kth") <= F.lit(bound_factor * w * w)))
-        settled = cut_lineage(settled.select("ci", "rid", "fill"))
-        settled_parts.append(settled)
-        if final:
-            break
-        remaining = cut_lineage(remaining.join(settled, on=["ci", "rid"], how="left_anti"))
-        if remaining.isEmpty():
-            break
-        level += 1
-
-    filled = settled_parts[0]
-    for p in settled_parts[1:]:
-        filled = filled.unionByName(p)
-    wide = filled.groupBy("rid").pivot("ci", list(range(len(score_columns)))).agg(F.first("fill"))
+        top = (cand.withColumn("rk", F.row_number().over(Window.partitionBy("ci", "rid").orderBy("d2", "did")))
+               .where(F.col("rk") <= k))
+        return top.groupBy("ci", "rid", "lvl").agg(F.count(F.lit(1)).alias("m"), F.max("d2").alias("kth"),
+                                                   F.avg("dval").alias("fill"))
+
+    # Pilot: about `pilot` receivers per score, chosen by key hash, searched at a width
+    # spanning the data. The 90th percentile of their k-th distances sets each score's
+    # pass-1 width, so most receivers settle in pass 1.
+    final_level = max(0, math.ceil(math.log2(span / w_min))) + 1 if span > 0 else 0
+    per_col = {r["ci"]: r["n"] for r in receivers.groupBy("ci").agg(F.count(F.lit(1)).alias("n")).collect()}
+    share = F.element_at(F.array(*[F.lit(min(1.0, pilot / max(1, per_col.get(ci, 0))))
+                                   for ci in range(len(score_columns))]), F.col("ci") + 1)
+    sample = receivers.where(hash_unit("knn-pilot", F.col("rid")) < share).withColumn("lvl", F.lit(final_level))
+    kth_rows = search(sample, [final_level]).where(F.col("m") >= k).groupBy("ci").agg(
+        F.percentile_approx("kth", 0.9, 1000).alias("q")).collect()
+    for r in kth_rows:
+        if r["q"] is not None and r["q"] > 0:
+            w0[r["ci"]] = max(w_min, math.sqrt(r["q"] / bound))
+    final_level = max(0, math.ceil(math.log2(span / min(w0.values())))) + 1 if span > 0 else 0
+
+    first = cut_lineage(search(receivers.withColumn("lvl", F.lit(0)), [0]))
+    ok = (F.col("m") >= k) & (F.col("kth") <= F.lit(bound) * base_width() * base_width())
+    settled = first.where(ok).select("ci", "rid", "fill")
+    # Level whose bound B (w0 2^L)^2 covers the k-th candidate distance found so far.
+    need = F.ceil(F.log2(F.sqrt(F.col("kth") / F.lit(bound)) / base_width()))
+    # Receivers without k candidates (or with none at all) probe a width spanning the data.
+    level = F.when(F.col("m") >= k, F.least(F.greatest(need, F.lit(1)), F.lit(final_level))) \
+             .otherwise(F.lit(final_level)).cast("int")
+    pending = receivers.join(first.select("ci", "rid", "m", "kth"), ["ci", "rid"], "left")
+    todo = cut_lineage(pending.where(~F.coalesce(ok, F.lit(False)))
+                       .withColumn("lvl", level).drop("m", "kth"))
+    levels = sorted(r["lvl"] for r in todo.select("lvl").distinct().collect())
+    if levels:
+        settled = settled.unionByName(search(todo, levels).select("ci", "rid", "fill"))
+
+    wide = settled.groupBy("rid").pivot("ci", list(range(len(score_columns)))).agg(F.first("fill"))
     wide = wide.select(F.col("rid").alias(KEY),
                        *[F.col(str(ci)).alias(f"_fill_{ci}") for ci in range(len(score_columns))])
     out = applicant.select(KEY, *score_columns).join(wide, on=KEY, how="left")

@@ -48,6 +48,11 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = table_path(spark, name)
+    # Small results can arrive in one partition; later jobs that explode each row many
+    # times (pair counts, fold scoring) then run in one task. Spread them over the cores.
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
