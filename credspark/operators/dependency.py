@@ -72,7 +72,7 @@ def nmi_from_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     mi = F.greatest(F.col("mi"), F.lit(0.0))
     nmi = (F.when((F.col("ka") == 1) & (F.col("kb") == 1), F.lit(1.0))
-           .when(mi <= 0, F.lit(0.0))
+           .when((F.col("ka") == 1) | (F.col("kb") == 1) | (mi <= 0), F.lit(0.0))
            .otherwise(F.least(mi / ((F.col("ha") + F.col("hb")) / 2), F.lit(1.0))))
     return agg.select(*by, "tot", nmi.alias("nmi"))
 
