@@ -63,7 +63,7 @@ class NaiveBayesModel:
     def log_likelihood(self, c: int) -> Column:
         total = F.lit(self.log_prior(c))
         for f in self.features:
-            arr = F.array(*[F.lit(v) for v in self.log_probs(f, c)])
+            arr = F.lit([float(v) for v in self.log_probs(f, c)])
             total = total + F.coalesce(F.try_element_at(arr, F.col(f).cast("int") + 1),
                                        F.lit(self.unseen(f, c)))
         return total
@@ -129,23 +129,42 @@ def select_smoothing(df: DataFrame, features: Sequence[str], alphas: Sequence[fl
                  for (f, code, lab) in totals]
         for a in alphas:
             models[(fo, a)] = _model_from_counts(train, features, a)
-    # One pass: per row, the prediction of each alpha's model for the row's own fold.
-    preds = []
-    for ai, a in enumerate(alphas):
-        l0 = F.lit(None).cast("double")
-        l1 = F.lit(None).cast("double")
-        for fo in range(n_folds):
+    # One pass: rows are exploded over the alphas; each (fold, alpha) model lives in one
+    # flat array indexed by (fold, alpha, class, feature, code), with the smoothed
+    # zero-count value for codes a fold never saw.
+    n_a, n_f = len(alphas), len(features)
+    k_max = max([max(m.k(f) for f in features) for m in models.values()] + [1])
+    code_k = max(k_max, 1 + max((code for _, _, code, _, _ in rows if code is not None), default=0))
+    flat, priors = [], []
+    for fo in range(n_folds):
+        for a in alphas:
             m = models[(fo, a)]
-            l0 = F.when(F.col(fold) == fo, m.log_likelihood(0)).otherwise(l0)
-            l1 = F.when(F.col(fold) == fo, m.log_likelihood(1)).otherwise(l1)
-        preds.append(F.struct(F.lit(ai).alias("ai"), (l1 > l0).cast("int").alias("pred")))
+            for c in (0, 1):
+                priors.append(m.log_prior(c))
+                for f in features:
+                    lp = m.log_probs(f, c)
+                    flat.extend(lp + [m.unseen(f, c)] * (code_k - len(lp)))
+    table = F.lit([float(v) for v in flat])
+    prior_arr = F.lit([float(v) for v in priors])
+    ai = F.col("_ai")
+
+    def lik(c):
+        block = (F.col(fold) * n_a + ai) * 2 + c
+        total = F.element_at(prior_arr, block + 1)
+        for fi, f in enumerate(features):
+            idx = (block * n_f + fi) * code_k + F.least(F.col(f).cast("int"), F.lit(code_k - 1))
+            total = total + F.element_at(table, idx + 1)
+        return total
+
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    long = df.select(F.col(fold).alias("fold"), F.col(label).cast("int").alias("y"), w.alias("_w"),
-                     F.explode(F.array(*preds)).alias("p"))
-    conf = (long.groupBy(F.col("p.ai").alias("ai"), "fold").agg(
-        F.sum(F.when((F.col("y") == 1) & (F.col("p.pred") == 1), F.col("_w")).otherwise(0.0)).alias("tp"),
+    exploded = df.select(fold, *features, F.col(label).cast("int").alias("y"), w.alias("_w"),
+                         F.explode(F.sequence(F.lit(0), F.lit(n_a - 1))).alias("_ai"))
+    long = exploded.select(F.col(fold).alias("fold"), "y", "_w", F.col("_ai").alias("ai"),
+                           (lik(1) > lik(0)).cast("int").alias("pred"))
+    conf = (long.groupBy("ai", "fold").agg(
+        F.sum(F.when((F.col("y") == 1) & (F.col("pred") == 1), F.col("_w")).otherwise(0.0)).alias("tp"),
         F.sum(F.when(F.col("y") == 1, F.col("_w")).otherwise(0.0)).alias("p1"),
-        F.sum(F.when((F.col("y") == 0) & (F.col("p.pred") == 0), F.col("_w")).otherwise(0.0)).alias("tn"),
+        F.sum(F.when((F.col("y") == 0) & (F.col("pred") == 0), F.col("_w")).otherwise(0.0)).alias("tn"),
         F.sum(F.when(F.col("y") == 0, F.col("_w")).otherwise(0.0)).alias("p0")))
     recall1 = F.coalesce(F.try_divide(F.col("tp"), F.col("p1")), F.lit(0.0))
     recall0 = F.coalesce(F.try_divide(F.col("tn"), F.col("p0")), F.lit(0.0))
