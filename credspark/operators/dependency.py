@@ -35,10 +35,18 @@ def joint_counts(df: DataFrame, pairs: Sequence[tuple[str, str]], weight: str |
     With ``given`` the outcome state is counted too, serving conditional measures.
     """
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    entries = F.array(*[F.struct(F.lit(i).alias("pair_id"), _state(a).alias("a"), _state(b).alias("b"))
-                        for i, (a, b) in enumerate(pairs)])
-    cols = [F.explode(entries).alias("e"), w.alias("_w")]
-    keys = [F.col("e.pair_id").alias("pair_id"), F.col("e.a").alias("a"), F.col("e.b").alias("b")]
+    # Each column's state is computed once into an array; the pairs are a constant array
+    # of (pair id, index, index) that Catalyst folds into one literal. Generated code then
+    # grows with the number of columns, not with the number of pairs (378 for 28 columns
+    # would overflow a method's 64 KB limit and fall back to interpreted evaluation).
+    columns = sorted({c for p in pairs for c in p})
+    pos = {c: i + 1 for i, c in enumerate(columns)}
+    index = F.array(*[F.struct(F.lit(i).alias("pair_id"), F.lit(pos[a]).alias("ia"),
+                               F.lit(pos[b]).alias("ib")) for i, (a, b) in enumerate(pairs)])
+    cols = [F.array(*[_state(c) for c in columns]).alias("_s"), F.explode(index).alias("e"),
+            w.alias("_w")]
+    keys = [F.col("e.pair_id").alias("pair_id"), F.element_at("_s", F.col("e.ia")).alias("a"),
+            F.element_at("_s", F.col("e.ib")).alias("b")]
     if given:
         cols.append(_state(given).alias("y"))
         keys.append(F.col("y"))

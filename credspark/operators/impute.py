@@ -28,6 +28,8 @@ SEARCH_COLUMNS = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "DAYS_BIRTH",
 SCORE_COLUMNS = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
 # Income types whose missing employment start is left missing.
 NOT_EMPLOYED_TYPES = ["Pensioner", "Unemployed"]
+# Largest crowded-cell table of the neighbour search that is broadcast to the join.
+HOT_CELL_BROADCAST_ROWS = 200_000
 
 
 def labelled(df: DataFrame, target: str = "TARGET") -> DataFrame:
@@ -147,7 +149,7 @@ def _grid_axes(z: DataFrame, dims: Sequence[str], score_columns: Sequence[str],
 
 def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] = SCORE_COLUMNS,
                search_columns: Sequence[str] = SEARCH_COLUMNS, n_axes: int = 3,
-               pilot: int = 256, salts: int = 4) -> DataFrame:
+               pilot: int = 256, cell_rows: int = 4096) -> DataFrame:
     """Fill each null score with the mean of its k nearest labelled donors, clipped to [0, 1].
 
     Space: the z-scores of ``search_columns`` (labelled mean and sample deviation). Between
@@ -212,6 +214,11 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
     donors = cut_lineage(with_axes(donors, "dv"))
 
     all_masks = list(range(1 << n_axes))
+    # Donor patterns (which grid coordinates a donor has) that occur, per score: a receiver
+    # probes only those, not all 2^n_axes. At most len(score_columns) x 2^n_axes rows.
+    seen = {(r["ci"], r["_mask"]) for r in donors.select("ci", "_mask").distinct().collect()}
+    present = F.array(*[F.array(*[F.lit(m) for m in all_masks if (ci, m) in seen] or [F.lit(-1)])
+                        for ci in range(len(score_columns))])
     subset_map = F.create_map(*itertools.chain.from_iterable(
         (F.lit(m), F.array(*[F.lit(x) for x in _mask_subsets(m, n_axes)])) for m in all_masks))
     offsets = list(itertools.product((-1, 0, 1), repeat=n_axes))
@@ -239,7 +246,7 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
                              cell_key(F.col("tmask"), d_cells).alias("cell"))
         r_cells = [F.floor(F.col("_g")[i] / width(F.col("lvl"))).cast("long") for i in range(n_axes)]
         probe = (recv_levels.withColumn("_cell", F.array(*r_cells))
-                 .withColumn("pmask", F.explode(F.array(*[F.lit(m) for m in all_masks])))
+                 .withColumn("pmask", F.explode(F.element_at(present, F.col("ci") + 1)))
                  .withColumn("tmask", F.col("pmask").bitwiseAND(F.col("_mask")))
                  .withColumn("_off", F.explode(neighbour_arrays))
                  # one probe per neighbouring cell on T: offsets off T must be 0
@@ -250,11 +257,25 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
                                                    for i in range(n_axes)]).alias("cell")))
         # Both sides hash-partitioned on the join keys with an explicit count: the join
         # multiplies rows, so its input size says nothing about its work and must not be
-        # coalesced. Donors of a cell are spread over `salts` buckets so a crowded cell
-        # is joined by several tasks.
-        keys = ["ci", "lvl", "pmask", "tmask", "cell", "_salt"]
-        d_idx = d_idx.withColumn("_salt", F.pmod(F.xxhash64("did"), F.lit(salts)))
-        probe = probe.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+        # coalesced. A cell holding more than `cell_rows` donors is crowded: its donors are
+        # spread over ceil(count / cell_rows) salt buckets and its probes are copied once
+        # per bucket, so the cell is joined by several tasks. Other cells are not copied.
+        # The crowded-cell table has at most (index rows / cell_rows) rows.
+        cell_keys = ["ci", "lvl", "pmask", "tmask", "cell"]
+        hot = (d_idx.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > cell_rows)
+               .select(*cell_keys, F.ceil(F.col("_n") / F.lit(cell_rows)).cast("long").alias("_ns")))
+        hot = cut_lineage(hot)
+        if hot.count() <= HOT_CELL_BROADCAST_ROWS:
+            hot = F.broadcast(hot)
+        keys = cell_keys + ["_salt"]
+        d_idx = (d_idx.join(hot, cell_keys, "left")
+                 .withColumn("_salt", F.pmod(F.xxhash64("did"), F.coalesce(F.col("_ns"), F.lit(1))))
+                 .drop("_ns"))
+        probe = (probe.join(hot, cell_keys, "left")
+                 .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                           F.coalesce(F.col("_ns"), F.lit(1)) - 1)))
+                 .drop("_ns"))
         parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")),
                     spark.sparkContext.defaultParallelism)
         pairs = probe.repartition(parts, *keys).join(d_idx.repartition(parts, *keys), on=keys, how="inner")
@@ -271,14 +292,21 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
                                                    F.avg("dval").alias("fill"))
 
     # Pilot: about `pilot` receivers per score, chosen by key hash, searched at a width
-    # spanning the data. The 90th percentile of their k-th distances sets each score's
-    # pass-1 width, so most receivers settle in pass 1.
+    # whose probed block would hold about 20 k donors if donors spread evenly over +-2
+    # standard deviations. Their k-th candidate distances bound the true ones from above;
+    # the 90th percentile sets each score's pass-1 width, so most receivers settle in
+    # pass 1. The pilot's work is pilot x (donors near it), not pilot x all donors.
     final_level = max(0, math.ceil(math.log2(span / w_min))) + 1 if span > 0 else 0
-    per_col = {r["ci"]: r["n"] for r in receivers.groupBy("ci").agg(F.count(F.lit(1)).alias("n")).collect()}
-    share = F.element_at(F.array(*[F.lit(min(1.0, pilot / max(1, per_col.get(ci, 0))))
+    counts = {r["ci"]: (r["nr"], r["nd"]) for r in
+              receivers.groupBy("ci").agg(F.count(F.lit(1)).alias("nr")).join(
+                  donors.groupBy("ci").agg(F.count(F.lit(1)).alias("nd")), "ci", "full").collect()}
+    share = F.element_at(F.array(*[F.lit(min(1.0, pilot / max(1, counts.get(ci, (0, 0))[0] or 0)))
                                    for ci in range(len(score_columns))]), F.col("ci") + 1)
-    sample = receivers.where(hash_unit("knn-pilot", F.col("rid")) < share).withColumn("lvl", F.lit(final_level))
-    kth_rows = search(sample, [final_level]).where(F.col("m") >= k).groupBy("ci").agg(
+    n_donors = max([nd or 0 for _, nd in counts.values()] or [0])
+    w_pilot = 4.0 * (20.0 * k / (3 ** n_axes * max(1, n_donors))) ** (1.0 / n_axes)
+    pilot_level = max(0, min(final_level, math.ceil(math.log2(max(w_pilot, w_min) / w_min))))
+    sample = receivers.where(hash_unit("knn-pilot", F.col("rid")) < share).withColumn("lvl", F.lit(pilot_level))
+    kth_rows = search(sample, [pilot_level]).where(F.col("m") >= k).groupBy("ci").agg(
         F.percentile_approx("kth", 0.9, 1000).alias("q")).collect()
     for r in kth_rows:
         if r["q"] is not None and r["q"] > 0:
