@@ -337,4 +337,6 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
         fallback = F.lit(means_row[c]).cast("double")
         value = F.coalesce(clip(F.col(f"_fill_{ci}"), 0.0, 1.0), fallback)
         cols.append(F.when(F.col(c).isNotNull(), F.col(c)).otherwise(value).alias(c))
-    return out.select(*cols)
+    # Stored once: callers read the filled scores several times (quantile and mode fits,
+    # then the feature projection), and each read would otherwise repeat the search.
+    return cut_lineage(out.select(*cols))

@@ -144,21 +144,26 @@ def select_smoothing(df: DataFrame, features: Sequence[str], alphas: Sequence[fl
                 for f in features:
                     lp = m.log_probs(f, c)
                     flat.extend(lp + [m.unseen(f, c)] * (code_k - len(lp)))
-    table = F.lit([float(v) for v in flat])
-    prior_arr = F.lit([float(v) for v in priors])
+    # The parameters travel as one broadcast row (fold x alpha x class x feature x code
+    # doubles, bounded by the model, not the data). Array literals of that size would
+    # put one expression node per value into the plan, for every feature of both classes.
+    params = F.broadcast(spark.createDataFrame(
+        [([float(v) for v in flat], [float(v) for v in priors])],
+        "_tab array<double>, _pri array<double>"))
     ai = F.col("_ai")
 
     def lik(c):
         block = (F.col(fold) * n_a + ai) * 2 + c
-        total = F.element_at(prior_arr, block + 1)
+        total = F.element_at(F.col("_pri"), block + 1)
         for fi, f in enumerate(features):
             idx = (block * n_f + fi) * code_k + F.least(F.col(f).cast("int"), F.lit(code_k - 1))
-            total = total + F.element_at(table, idx + 1)
+            total = total + F.element_at(F.col("_tab"), idx + 1)
         return total
 
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    exploded = df.select(fold, *features, F.col(label).cast("int").alias("y"), w.alias("_w"),
-                         F.explode(F.sequence(F.lit(0), F.lit(n_a - 1))).alias("_ai"))
+    exploded = (df.select(fold, *features, F.col(label).cast("int").alias("y"), w.alias("_w"),
+                          F.explode(F.sequence(F.lit(0), F.lit(n_a - 1))).alias("_ai"))
+                .crossJoin(params))
     long = exploded.select(F.col(fold).alias("fold"), "y", "_w", F.col("_ai").alias("ai"),
                            (lik(1) > lik(0)).cast("int").alias("pred"))
     conf = (long.groupBy("ai", "fold").agg(
