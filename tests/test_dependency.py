@@ -143,3 +143,25 @@ def test_hill_climb_recovers_a_planted_edge_and_keeps_outcome_childless(spark):
     assert frozenset(("A", "B")) in skeleton
     assert not any(p == "LoanOutcome" for p, _ in edges)
     assert frozenset(("B", "LoanOutcome")) in skeleton
+
+
+def test_joint_counts_match_direct_counting(spark):
+    # Pairs share columns and rows hold nulls; each pair's counts, with the outcome state,
+    # must equal counting that pair alone, a null being a state of its own.
+    rows = [("x", "p", 1, "D"), ("x", "p", 1, "D"), ("x", None, 2, "R"), ("y", "q", None, "R"),
+            (None, "q", 2, "D"), ("y", "p", 1, None)]
+    df = spark.createDataFrame(rows, "a string, b string, c int, t string")
+    pairs = [("a", "b"), ("c", "a"), ("b", "c")]
+    got = {(r["pair_id"], r["a"], r["b"], r["y"]): r["n"]
+           for r in DP.joint_counts(df, pairs, given="t").collect()}
+    want = {}
+
+    def st(v):
+        return DP.NULL_STATE if v is None else str(v)
+
+    for a, b, c, t in rows:
+        vals = {"a": a, "b": b, "c": c}
+        for i, (x, z) in enumerate(pairs):
+            key = (i, st(vals[x]), st(vals[z]), st(t))
+            want[key] = want.get(key, 0.0) + 1.0
+    assert got == want
