@@ -2,9 +2,10 @@
 the 28-feature model table.
 
 Statistics are fitted in few jobs: one exact-quantile pass for every quantile band and
-median, one pass for all modes, and one distributed search for the imputed scores. Every
-applicant-level feature is then a single projection of the imputed applicant table, and
-the five history summaries join on the applicant key.
+median (application and bureau columns together), one pass for all modes, and one
+distributed search for the imputed scores. Every applicant-level feature is then a single
+projection of the imputed applicant table, and the five history summaries join on the
+applicant key.
 """
 
 from __future__ import annotations
@@ -46,27 +47,68 @@ def age_years() -> F.Column:
     return days_to_years("DAYS_BIRTH")
 
 
-def fit_application_stats(imputed: DataFrame) -> dict:
-    """All fitted statistics of the application features, over all applicants."""
-    q_income, _, _ = R.INCOME_BRACKET
-    q_age, _, _ = R.AGE_BANDS
-    q_emp, _, _ = R.EMPLOYMENT_BANDS
-    qs = {"income": q_income, "age": q_age, "emp": q_emp}
-    rows = quantiles_long(
-        imputed,
-        {"income": F.col("AMT_INCOME_TOTAL"), "age": age_years(),
-         "emp": employment_years("DAYS_EMPLOYED")},
-        {nm: [i / q for i in range(q + 1)] for nm, q in qs.items()},
-    ).collect()
-    edges = {nm: sorted({r["value"] for r in rows if r["name"] == nm}) for nm in qs}
-    median_age = next((r for r in rows if r["name"] == "age" and r["p"] == 0.5), None)
+def _application_quantiles() -> dict:
+    """Quantile count and value of each banded application column."""
+    return {"income": (R.INCOME_BRACKET[0], F.col("AMT_INCOME_TOTAL")),
+            "age": (R.AGE_BANDS[0], age_years()),
+            "emp": (R.EMPLOYMENT_BANDS[0], employment_years("DAYS_EMPLOYED"))}
+
+
+def _bureau_quantiles() -> dict:
+    """Quantile count and value of each quartile-banded bureau column."""
+    return {"age": (R.CREDIT_AGE_BANDS[0], F.col("avg_credit_age")),
+            "closed": (R.CLOSED_SHARE_BANDS[0], closed_share())}
+
+
+def _fit_quantiles(sources: list) -> dict:
+    """Exact quantiles of several columns of several tables in one distributed pass.
+
+    ``sources`` lists ``(prefix, table, {name: (q, column)})``. Returns
+    ``{(prefix, name): {p: value}}`` at p = i / q for i = 0..q, each column over its own
+    table's non-null values.
+    """
+    longs = []
+    grids = {}
+    for prefix, table, cols in sources:
+        longs.append(table.select(F.explode(F.array(*[
+            F.struct(F.lit(f"{prefix}.{nm}").alias("qname"), c.cast("double").alias("x"))
+            for nm, (_, c) in cols.items()])).alias("_e")).select("_e.qname", "_e.x"))
+        for nm, (q, _) in cols.items():
+            grids[f"{prefix}.{nm}"] = [i / q for i in range(q + 1)]
+    long = longs[0]
+    for other in longs[1:]:
+        long = long.unionByName(other)
+    all_p = sorted({p for g in grids.values() for p in g})
+    rows = quantiles_long(long, {"v": F.col("x")}, all_p, by=["qname"]).collect()
+    out = {tuple(qn.split(".", 1)): {} for qn in grids}
+    for r in rows:
+        if r["p"] in grids[r["qname"]]:
+            out[tuple(r["qname"].split(".", 1))][r["p"]] = r["value"]
+    return out
+
+
+def _application_stats(imputed: DataFrame, fitted: dict) -> dict:
+    edges = {nm: sorted(set(fitted[("app", nm)].values())) for nm in _application_quantiles()}
+    median_age = fitted[("app", "age")].get(0.5)
     mode_of = modes(imputed, {
         "edu": ("NAME_EDUCATION_TYPE", []),
         "gender": ("CODE_GENDER", ["XNA"]),
         "family": ("NAME_FAMILY_STATUS", ["Unknown"]),
     })
-    return {"edges": edges, "median_age": median_age["value"] if median_age else None,
-            "modes": mode_of}
+    return {"edges": edges, "median_age": median_age, "modes": mode_of}
+
+
+def fit_model_statistics(imputed: DataFrame, bureau: DataFrame) -> tuple[dict, dict]:
+    """Application statistics and bureau quartile edges, with one quantile pass for both."""
+    fitted = _fit_quantiles([("app", imputed, _application_quantiles()),
+                             ("bureau", bureau, _bureau_quantiles())])
+    bureau_edges = {nm: sorted(set(fitted[("bureau", nm)].values())) for nm in _bureau_quantiles()}
+    return _application_stats(imputed, fitted), bureau_edges
+
+
+def fit_application_stats(imputed: DataFrame) -> dict:
+    """All fitted statistics of the application features, over all applicants."""
+    return _application_stats(imputed, _fit_quantiles([("app", imputed, _application_quantiles())]))
 
 
 def risk_band_columns() -> list[F.Column]:
@@ -116,10 +158,11 @@ APPLICATION_FEATURES = ["ExtSource1Risk", "ExtSource2Risk", "ExtSource3Risk", "A
                         "IncomeBracket", "Age", "EmploymentYears"]
 
 
-def application_features(applicant: DataFrame, imputed: DataFrame | None = None) -> DataFrame:
+def application_features(applicant: DataFrame, imputed: DataFrame | None = None,
+                         stats: dict | None = None) -> DataFrame:
     """Outcome label and the 15 application features for every applicant, in one projection."""
     imputed = imputed_applicant(applicant) if imputed is None else imputed
-    stats = fit_application_stats(imputed)
+    stats = fit_application_stats(imputed) if stats is None else stats
     return imputed.select(
         KEY, outcome_label("TARGET").alias(R.OUTCOME), *risk_band_columns(),
         *recode_columns(stats), *quantile_band_columns(stats),
@@ -170,12 +213,14 @@ def closed_share() -> F.Column:
     return safe_ratio("closed_credits", "total_credits")
 
 
-def bureau_quantile_bands(applicant: DataFrame, bureau: DataFrame) -> DataFrame:
+def bureau_quantile_bands(applicant: DataFrame, bureau: DataFrame,
+                          edges: dict | None = None) -> DataFrame:
     """Quartile bands of credit age and closed share, fitted on all bureau owners."""
     q_age, age_labels, age_fill = R.CREDIT_AGE_BANDS
     q_cls, cls_labels, cls_fill = R.CLOSED_SHARE_BANDS
-    edges = quantile_edges(bureau, {"age": F.col("avg_credit_age"), "closed": closed_share()},
-                           {"age": q_age, "closed": q_cls})
+    if edges is None:
+        edges = quantile_edges(bureau, {"age": F.col("avg_credit_age"), "closed": closed_share()},
+                               {"age": q_age, "closed": q_cls})
     j = applicant.select(KEY).join(bureau.select(KEY, "avg_credit_age", "closed_credits",
                                                  "total_credits"), KEY, "left")
     return j.select(
@@ -194,10 +239,12 @@ def model_table(tables: dict[str, DataFrame]) -> DataFrame:
     """
     applicant = tables["applicant"]
     s = history_summaries(tables)
-    app = application_features(applicant)
+    imputed = imputed_applicant(applicant)
+    stats, bureau_edges = fit_model_statistics(imputed, s["bureau"])
+    app = application_features(applicant, imputed, stats)
     rep = repayment_bands(applicant, s)
     bur = bureau_bands(applicant, s["bureau"])
-    bq = bureau_quantile_bands(applicant, s["bureau"])
+    bq = bureau_quantile_bands(applicant, s["bureau"], bureau_edges)
     j = (app.where(F.col(R.OUTCOME).isNotNull())
          .join(rep, KEY, "inner").join(bur, KEY, "inner").join(bq, KEY, "inner"))
     return j.select(KEY, R.OUTCOME, *R.MODEL_FEATURES)
@@ -209,11 +256,12 @@ def loan_feature_table(tables: dict[str, DataFrame]) -> DataFrame:
     applicant = tables["applicant"]
     s = history_summaries(tables)
     imputed = imputed_applicant(applicant)
-    app = application_features(applicant, imputed)
+    stats, bureau_edges = fit_model_statistics(imputed, s["bureau"])
+    app = application_features(applicant, imputed, stats)
     wide = imputed.join(app, KEY, "inner")
     for name in ("installment", "utilization", "delinquency", "bureau", "prior"):
         wide = wide.join(s[name], KEY, "left")
     wide = (wide.join(repayment_bands(applicant, s), KEY, "inner")
             .join(bureau_bands(applicant, s["bureau"]), KEY, "inner")
-            .join(bureau_quantile_bands(applicant, s["bureau"]), KEY, "inner"))
+            .join(bureau_quantile_bands(applicant, s["bureau"], bureau_edges), KEY, "inner"))
     return wide
