@@ -40,19 +40,20 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, spread: bool = True) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return the stored table.
 
     Reading the written files back cuts the lineage: later jobs start from the table,
-    and a lost executor re-reads files instead of recomputing the whole plan.
+    and a lost executor re-reads files instead of recomputing the whole plan. The plan runs
+    once. With ``spread`` its rows are dealt evenly over the session's shuffle partitions,
+    since later jobs that explode each row many times (pair counts, fold scoring) would
+    otherwise run in as few tasks as a small result arrives in; large tables that only need
+    to be kept go without it and save the shuffle.
     """
     spark = df.sparkSession
     path = table_path(spark, name)
-    # Small results can arrive in one partition; later jobs that explode each row many
-    # times (pair counts, fold scoring) then run in one task. Spread them over the cores.
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
+    if spread:
+        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
