@@ -274,8 +274,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     chosen = _promising(named, words, percent).join(classes, "signature")
     texts = named.select("doc_id", "text").join(
         chosen.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    found = store(_members(texts, words).dropDuplicates(["signature"]).where("n > 0"),
-                  "promising_sets", spread=False)
+    # A repeated id may bring a set twice, which only makes it a more likely candidate.
+    found = store(_members(texts, words).where("n > 0"), "promising_sets", spread=False)
     links = components(_links(found, _groups(found, percent), percent))
     roots = links.select(F.col("node").alias("signature"), "root")
     joined = classes.join(roots, "signature")
