@@ -35,9 +35,9 @@ class WaveletMatrix:
 
     def __init__(self, symbols: np.ndarray, planes: np.ndarray, n: int) -> None:
         self.symbols, self.planes, self.n = symbols, planes, n
-        ones = np.bitwise_count(planes).astype(np.int64)
-        ones = np.pad(ones, ((0, 0), (0, -ones.shape[1] % (BLOCK // 8))))
-        by_block = ones.reshape(len(planes), -1, BLOCK // 8).sum(axis=2)
+        padded = np.pad(planes, ((0, 0), (0, -planes.shape[1] % (BLOCK // 8))))
+        by_block = np.bitwise_count(padded.view("<u8")).reshape(
+            len(planes), -1, BLOCK // 64).sum(axis=2, dtype=np.int64)
         self._before = np.pad(np.cumsum(by_block, axis=1), ((0, 0), (1, 0)))
         self._zeros = n - self._before[:, -1]
 
@@ -54,7 +54,7 @@ class WaveletMatrix:
         for level in range(depth):
             bit = (codes & small(1 << (depth - 1 - level))) != 0
             planes[level] = np.packbits(bit, bitorder="little")
-            codes = np.concatenate([codes[~bit], codes[bit]])
+            codes = np.concatenate([np.compress(~bit, codes), np.compress(bit, codes)])
         return cls(symbols.astype("<u4"), planes, len(ids))
 
     def _ones(self, level: int, position: int) -> int:
@@ -131,8 +131,9 @@ class WaveletMatrix:
             bit = np.unpackbits(self.planes[level], count=self.n, bitorder="little").astype(bool)
             above = np.empty_like(codes)
             zeros = int(self._zeros[level])
-            above[~bit] = codes[:zeros]
-            above[bit] = codes[zeros:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~bit)] = codes[:zeros]
+            above[np.flatnonzero(bit)] = codes[zeros:] | np.uint32(
+                1 << (len(self.planes) - 1 - level))
             codes = above
         return self.symbols[codes] if self.n else np.zeros(0, dtype="<u4")
 
