@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from credspark.session import store
+
 SIZES = (4, 5)
 BITS = 19
 #: Odd multipliers that mix the characters of an n-gram into one number.
@@ -110,8 +112,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000,
                                           "clean": np.append(counts[0, there], seen[0]),
                                           "toxic": np.append(counts[1, there], seen[1])})
 
-    totals = (texts.mapInArrow(tally, "bucket long, clean long, toxic long")
-              .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    totals = store(
+        texts.mapInArrow(tally, "bucket long, clean long, toxic long").groupBy("bucket")
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")),
+        "ngram_counts", spread=False)
     ends = totals.where("bucket = -1").first() or {"clean": 0, "toxic": 0}
     weights = np.zeros(1 << BITS)
     n_clean, n_toxic = ends["clean"], ends["toxic"]
