@@ -129,7 +129,7 @@ def weighted_mix(docs: DataFrame, weights: Sequence[float] = MIX_WEIGHTS,
         [(s, sizes[s], targets[s]) for s in order],
         "_source string, source_size long, target double")
     mixed = mix(docs, targets, word_count(F.col("text")), F.array("source"), repeats)
-    return mixed.join(goals, mixed["source"].eqNullSafe(goals["_source"]), "left").drop("_source")
+    return mixed.join(F.broadcast(goals), mixed["source"].eqNullSafe(goals["_source"]), "left").drop("_source")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,7 +132,8 @@ def mix(docs: DataFrame, quotas: Mapping[str | None, float], size: Column, membe
              .where((F.col("_before") <= F.col("_more"))
                     & (F.col("_before") + F.col("n") > F.col("_more")))
              .select("_pattern", F.col("_part").alias("_stop"), "_before", "_more"))
-    edge = light.join(stops, "_pattern").where(F.col("_part") == F.col("_stop"))
+    # One row for each pattern, of which the driver has just held a list.
+    edge = light.join(F.broadcast(stops), "_pattern").where(F.col("_part") == F.col("_stop"))
     running = Window.partitionBy("_pattern").orderBy("_order").rangeBetween(
         Window.unboundedPreceding, 0)
     last = (edge.withColumn("_sum", F.col("_before") + F.sum("size").over(running))
@@ -146,13 +147,13 @@ def mix(docs: DataFrame, quotas: Mapping[str | None, float], size: Column, membe
     first = (F.col("_part") < F.col("_stop")) | (
         (F.col("_part") == F.col("_stop")) & (F.col("_order") <= F.col("_last")))
     first = F.coalesce(first, F.lit(False))
-    filler = (light.join(last, "_pattern").where(~first & (F.col("size") <= 2 * F.col("_gap")))
+    filler = (light.join(F.broadcast(last), "_pattern").where(~first & (F.col("size") <= 2 * F.col("_gap")))
               .groupBy("_pattern")
               .agg(F.min_by("_order", F.struct(F.abs(F.col("size") - F.col("_gap")), "_order"))
                    .alias("_filler")))
     plan = plan.join(last, "_pattern", "left").join(filler, "_pattern", "left")
     more = first | F.coalesce(F.col("_order") == F.col("_filler"), F.lit(False))
     more = F.when(F.col("_stop").isNull(), F.lit(False)).otherwise(more)
-    return (sized.join(plan, "_pattern", "left")
+    return (sized.join(F.broadcast(plan), "_pattern", "left")
             .withColumn("times", F.col("_whole") + more.cast("int"))
             .select(*docs.columns, "size", "times"))
