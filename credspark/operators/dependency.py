@@ -181,24 +181,19 @@ def select_parents(candidates: Sequence[str], target_scores: dict[str, float],
     chosen parents. Ties go to the earlier candidate. Selection stops after adding a
     candidate whose retention (100 x score / NMI) is below ``min_retention``.
     """
-    chosen, rows = [], []
-    left = list(candidates)
-    while left and len(chosen) < max_parents:
-        best, best_score = None, None
-        for c in left:
-            if not chosen:
-                s = target_scores[c]
-            else:
-                s = sum(cnmi[(c, p)] for p in chosen) / len(chosen)
-            if best_score is None or s > best_score:
-                best, best_score = c, s
-        marginal = target_scores[best]
-        retention = 100.0 if not chosen else (100.0 * best_score / marginal if marginal > 0 else 0.0)
-        chosen.append(best)
-        left.remove(best)
-        rows.append((len(chosen), best, marginal, best_score, round(retention, 1)))
-        if retention < min_retention:
+    worth = {c: target_scores[c] for c in candidates}
+    given = dict.fromkeys(worth, 0.0)  # summed scores given the parents so far
+    rows = []
+    for place in range(1, min(max_parents, len(worth)) + 1):
+        parent = max(worth, key=worth.get)
+        score, alone = worth.pop(parent), target_scores[parent]
+        kept = 100.0 if place == 1 else 100.0 * score / alone if alone > 0 else 0.0
+        rows.append((place, parent, alone, score, round(kept, 1)))
+        if kept < min_retention:
             break
+        for other in worth:
+            given[other] += cnmi[(other, parent)]
+            worth[other] = given[other] / place
     return rows
 
 

@@ -178,7 +178,8 @@ def select_smoothing(df: DataFrame, features: Sequence[str], alphas: Sequence[fl
                                       F.stddev_pop("ba").alias("std_balanced_accuracy"))
     alpha_of = spark.createDataFrame([(i, float(a)) for i, a in enumerate(alphas)], "ai int, alpha double")
     out = alpha_of.join(per_alpha, "ai", "left")
-    best = out.agg(F.min_by("ai", F.struct((-F.col("mean_balanced_accuracy")).alias("m"),
+    # Folds are added in any order, so equal means may differ in their last digits.
+    best = out.agg(F.min_by("ai", F.struct((-F.round("mean_balanced_accuracy", 12)).alias("m"),
                                            F.col("ai").alias("i"))).alias("best"))
     return (out.crossJoin(best)
             .select("alpha", "mean_balanced_accuracy", "std_balanced_accuracy",

@@ -32,14 +32,15 @@ def network_nodes(edges: Sequence[tuple[str, str]]) -> list[str]:
 
 
 def fit_cpts(df: DataFrame, edges: Sequence[tuple[str, str]], alpha: float = 0.01,
-             weight: str | None = None) -> DataFrame:
-    """``(node, parent_states, state, prob)`` for every node of the network.
+             weight: str | None = None, alone: Sequence[str] = ()) -> DataFrame:
+    """``(node, parent_states, state, prob)`` for every node of the network, including those
+    ``alone`` that no edge may name.
 
     For each seen parent combination and each state of the node seen in the rows:
     prob = (n + alpha) / (n(combination) + alpha S), S = number of seen states.
     Probabilities of each node and combination sum to 1.
     """
-    nodes = network_nodes(edges)
+    nodes = sorted({*network_nodes(edges), *alone})
     parents = parents_of(edges, nodes)
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     entries = F.array(*[
@@ -73,7 +74,7 @@ def posterior(rows: DataFrame, cpts: DataFrame, edges: Sequence[tuple[str, str]]
     A parent combination or state missing from a table counts as uniform over that node's
     states.
     """
-    nodes = network_nodes(edges)
+    nodes = sorted({*network_nodes(edges), target})
     parents = parents_of(edges, nodes)
     free = [target, *hidden]
     children = {n: [c for c in nodes if n in parents[c]] for n in nodes}

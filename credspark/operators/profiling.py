@@ -149,7 +149,10 @@ def histogram(df: DataFrame, measures: Sequence[str], target: str = "TARGET", bi
                                                  F.count(F.lit(1)).alias("total"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     j = long.join(F.broadcast(rng), ["measure", "target"])
-    raw = F.floor((F.col("value") - F.col("lo")) / width)
+    near = F.floor((F.col("value") - F.col("lo")) / width)
+    # The quotient may round across an edge; the edges themselves decide.
+    raw = (near + (F.col("value") >= F.col("lo") + (near + 1) * width).cast("int")
+           - (F.col("value") < F.col("lo") + near * width).cast("int"))
     b = F.when(width == 0, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1))).cast("int")
     counted = (j.select("measure", "target", b.alias("bin"), "lo", "hi", "total")
                .groupBy("measure", "target", "bin", "lo", "hi", "total").agg(F.count(F.lit(1)).alias("n")))

@@ -67,7 +67,7 @@ def _applicant(spark, folder) -> DataFrame:
 
 def stored_model_table(spark: SparkSession, folder: str) -> DataFrame:
     """The model table of ``folder``, built and stored on first use in this session."""
-    key = (id(spark), folder)
+    key = (spark.sparkContext.applicationId, folder)
     if key not in _MODEL_TABLES:
         _MODEL_TABLES[key] = store(FE.model_table(tables(spark, folder)), "model_table")
     return _MODEL_TABLES[key]
@@ -121,16 +121,14 @@ def applicant_risk_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def application_recodes(spark: SparkSession, folder: str) -> DataFrame:
     """Collapsed income type and occupation, mode-filled categories, age x education."""
-    imputed = FE.imputed_applicant(_applicant(spark, folder))
-    stats = FE.fit_application_stats(imputed)
-    return imputed.select(KEY, *FE.recode_columns(stats))
+    filled = median_impute_employment(_applicant(spark, folder))
+    return filled.select(KEY, *FE.recode_columns(FE.fit_application_stats(filled)))
 
 
 def quantile_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Quantile bands of income, age and years employed over all applicants."""
-    imputed = FE.imputed_applicant(_applicant(spark, folder))
-    stats = FE.fit_application_stats(imputed)
-    return imputed.select(KEY, *FE.quantile_band_columns(stats))
+    filled = median_impute_employment(_applicant(spark, folder))
+    return filled.select(KEY, *FE.quantile_band_columns(FE.fit_application_stats(filled)))
 
 
 def application_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,7 +454,8 @@ def feature_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suggest_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggested expert network from target, mediation, tree and group evidence."""
+    """Suggested expert network from target, mediation, tree and group evidence, in this
+    order. A score is the outcome information of a target edge, else the pair's own."""
     nmi, rank, cn = _scores(spark, folder)
     pairs = _pairs(spark, folder)
     meds = DP.find_mediators(nmi, rank, cn, top_k=10, drop_fraction=0.5)
@@ -471,7 +470,8 @@ def suggest_edges(spark: SparkSession, folder: str) -> DataFrame:
     out, seen = [], set()
     cand = [(f, R.OUTCOME, "target", nmi[f]) for f in R.MODEL_FEATURES
             if f not in mediated and nmi[f] >= 0.002]
-    cand += [(f, m, "mediator", r) for f, m, r in meds]
+    pair_nmi = {frozenset((a, b)): w for a, b, w in pairs}
+    cand += [(f, m, "mediator", pair_nmi[frozenset((f, m))]) for f, m, _ in meds]
     cand += [(*orient(a, b), "tree", w) for a, b, w in tree]
     cand += [(*orient(a, b), "group", w) for a, b, w in same]
     for p, c, src, score in cand:
@@ -480,7 +480,8 @@ def suggest_edges(spark: SparkSession, folder: str) -> DataFrame:
             continue
         seen.add(key)
         out.append((p, c, src, float(score)))
-    out.sort(key=lambda e: (e[2], -e[3]))
+    order = ["target", "mediator", "tree", "group"]
+    out.sort(key=lambda e: (order.index(e[2]), -e[3], e[0], e[1]))
     return spark.createDataFrame(out, "parent string, child string, source string, score double")
 
 

@@ -57,8 +57,10 @@ def learn_network(rows: DataFrame, weight: str | None = None, max_indegree: int
 
 def _network_eval(name: str, train: DataFrame, cal: DataFrame, test: DataFrame,
                   edges: list[tuple[str, str]], alpha: float) -> DataFrame:
-    cpts = store(NET.fit_cpts(train, edges, alpha=alpha, weight="weight"), f"cpts_{name}")
+    cpts = store(NET.fit_cpts(train, edges, alpha=alpha, weight="weight", alone=[R.OUTCOME]),
+                 f"cpts_{name}")
     pos = R.OUTCOME_STATES[1]
+    # A search may link nothing to the outcome, which then keeps its prior.
     cal_scores = NET.posterior(cal, cpts, edges, R.OUTCOME, pos, keep=["label"])
     iso, _ = CAL.fit_isotonic(cal_scores)
     test_scores = store(NET.posterior(test, cpts, edges, R.OUTCOME, pos, keep=["label"]),
@@ -99,14 +101,8 @@ def learned_network_run(model_table: DataFrame, expert_edges: list[tuple[str, st
     0.1 and evaluated exactly like the expert network."""
     train, cal, test = _prepared(model_table)
     learned = [(r["parent"], r["child"]) for r in learn_network(train, weight="weight").collect()]
-    if not any(c == R.OUTCOME for _, c in learned):
-        # Keep the outcome in the network even when the search links nothing to it.
-        learned = learned + []
-    nodes = {x for e in learned for x in e}
-    out = _network_eval("expert", train, cal, test, expert_edges, alpha=0.01)
-    if R.OUTCOME in nodes:
-        out = out.unionByName(_network_eval("learned", train, cal, test, learned, alpha=0.1))
-    return out
+    return _network_eval("expert", train, cal, test, expert_edges, alpha=0.01).unionByName(
+        _network_eval("learned", train, cal, test, learned, alpha=0.1))
 
 
 def naive_bayes_run(model_table: DataFrame, seed: int = 42) -> DataFrame:

@@ -102,10 +102,18 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one loan table from ``path`` (Parquet, or headed CSV) with its declared schema."""
+    """Read one loan table from ``path`` (Parquet, or headed CSV) with its declared schema.
+
+    CSV columns are found by name, in any order and among others. Applications without a
+    ``TARGET`` column are those whose outcome isn't known yet.
+    """
     if fmt == "csv":
-        raw = spark.read.csv(path, schema=SCHEMAS[table], header=True,
-                             enforceSchema=False, mode="FAILFAST")
+        names = spark.read.csv(path, header=True).columns
+        declared = {f.name: f for f in SCHEMAS[table]}
+        schema = T.StructType([declared.get(n, T.StructField(n, T.StringType())) for n in names])
+        raw = spark.read.csv(path, schema=schema, header=True, mode="FAILFAST")
+        if table == "applicant" and "TARGET" not in names:
+            raw = raw.withColumn("TARGET", F.lit(None).cast("int"))
     elif fmt == "parquet":
         raw = spark.read.parquet(path)
     else:

@@ -88,7 +88,9 @@ def test_select_parents_and_mediators():
     assert [r[1] for r in rows] == ["a", "c", "b"]
     assert rows[1][4] == round(100 * (0.08 / 0.1), 1)
     meds = DP.find_mediators(nmi, {"a": 1, "b": 2, "c": 3}, cn, top_k=3, drop_fraction=0.5)
-    assert meds == [("b", "c", 0.2 / 0.2)] or meds == []
+    assert meds == []
+    cn["a", "c"] = 0.1  # once c is known, a third of what a says is left
+    assert DP.find_mediators(nmi, {"a": 1, "b": 2, "c": 3}, cn, top_k=3) == [("a", "c", 0.1 / 0.3)]
 
 
 def test_spanning_forest_is_maximum_and_acyclic():
