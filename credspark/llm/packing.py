@@ -52,7 +52,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 row, piece, start, length, crc, nth, ids = [], [], [], [], [], [], []
-                for i, all_ids in enumerate(known.ids(part.column(1).to_pylist(), end_id)):
+                texts = part.column(1).cast(pa.binary()).to_pylist()
+                for i, all_ids in enumerate(known.ids(texts, end_id)):
                     for k, begin in enumerate(range(0, len(all_ids), capacity)):
                         own = all_ids[begin:begin + capacity]
                         row.append(i)

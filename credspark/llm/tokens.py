@@ -6,12 +6,15 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
+from operator import not_
+from string import ascii_lowercase
 
 import numpy as np
 
-#: White space is dropped by the tokenizer; a full stop or comma after an ASCII letter always
-#: starts a token of its own, so such pieces are put together from two known parts.
-_ENDS = (b".", b",")
+#: A run of these marks after an ASCII letter always starts a token of its own, so a piece that
+#: ends in one is put together from two known parts.
+_MARKS = b".,!?;:*&%"
 
 
 class CachedTokenizer:
@@ -27,17 +30,19 @@ class CachedTokenizer:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        self._encode = Tokenizer.from_file(path).encode_batch_fast
+        tokens = Tokenizer.from_file(path)
+        self._encode = tokens.encode_batch_fast
+        self._word = tokens.model.tokenize if _only_folds_words(tokens) else None
         self._known: dict[bytes, bytes] = {}
         self._limit = limit
 
-    def ids(self, texts: Iterable[str | None], end_id: int) -> Iterator[np.ndarray]:
-        """The ids of each text (null: none) followed by ``end_id``, as unsigned 32-bit."""
+    def ids(self, texts: Iterable[bytes | None], end_id: int) -> Iterator[np.ndarray]:
+        """The ids of each UTF-8 text (null: none) followed by ``end_id``, as unsigned 32-bit."""
         end = np.array([end_id], dtype="<u4").tobytes()
         group: list[list[bytes]] = []
         size = 0
         for text in texts:
-            data = (text or "").encode("utf-8", "surrogatepass")
+            data = text or b""
             group.append(data.split())
             size += len(data)
             if size > 4_000_000:
@@ -48,22 +53,49 @@ class CachedTokenizer:
     def _join(self, group: list[list[bytes]], end: bytes) -> Iterator[np.ndarray]:
         if len(self._known) > self._limit:
             self._known.clear()
+        # One look at the large table for each piece; only the pieces it lacks are looked up again.
+        found = [list(map(self._known.get, pieces)) for pieces in group]
+        lacking = [list(compress(pieces, map(not_, ids))) for pieces, ids in zip(group, found)]
+        self._learn(set().union(*lacking))
+        for ids, pieces in zip(found, lacking):
+            rest = map(self._known.__getitem__, pieces)
+            yield np.frombuffer(b"".join([i or next(rest) for i in ids]) + end, dtype="<u4")
+
+    def _learn(self, pieces: set[bytes]) -> None:
         known = self._known
-        new = set().union(*group).difference(known)
-        ended = [p for p in new if p[-1:] in _ENDS and p[-2:-1].isalpha()]
-        whole = new.difference(ended).union(_ENDS, [p[:-1] for p in ended]).difference(known)
-        todo = list(whole)
+        marked = {}
+        for piece in pieces:
+            head = piece.rstrip(_MARKS)
+            if len(head) < len(piece) and head[-1:].isalpha():
+                marked[piece] = head, piece[len(head):]
+        new = pieces.difference(marked).union(*marked.values()).difference(known)
+        if self._word:
+            words = [p for p in new if p.isalpha()]
+            for word in words:
+                parts = self._word(word.lower().decode())
+                known[word] = array("I", [part.id for part in parts]).tobytes()
+            new.difference_update(words)
+        todo = list(new)
         for at in range(0, len(todo), 20_000):
             part = todo[at:at + 20_000]
-            found = self._encode([p.decode("utf-8", "replace") for p in part],
-                                 add_special_tokens=False)
-            for piece, enc in zip(part, found):
+            encoded = self._encode([p.decode("utf-8", "replace") for p in part],
+                                   add_special_tokens=False)
+            for piece, enc in zip(part, encoded):
                 known[piece] = array("I", enc.ids).tobytes()
-        for piece in ended:
-            known[piece] = known[piece[:-1]] + known[piece[-1:]]
-        ids_of = known.__getitem__
-        for pieces in group:
-            yield np.frombuffer(b"".join(map(ids_of, pieces)) + end, dtype="<u4")
+        for piece, (head, marks) in marked.items():
+            known[piece] = known[head] + known[marks]
+
+
+def _only_folds_words(tokens) -> bool:
+    """Whether a word of ASCII letters reaches the tokenizer's model whole and in lower case, so
+    that the model can be asked directly, without the much slower steps before it."""
+    if tokens.normalizer is None or tokens.pre_tokenizer is None or any(
+            added.content.isalpha() for added in tokens.get_added_tokens_decoder().values()):
+        return False
+    word = ascii_lowercase
+    if {tokens.normalizer.normalize_str(w) for w in (word, word.upper())} != {word}:
+        return False
+    return [part for part, _ in tokens.pre_tokenizer.pre_tokenize_str(word)] == [word]
 
 
 @lru_cache(maxsize=1)

@@ -195,7 +195,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
 
         for batch in batches:
             begin = 0
-            for i, own in enumerate(known.ids(batch.column(1).to_pylist(), end_id)):
+            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            for i, own in enumerate(known.ids(texts, end_id)):
                 ids.append(own)
                 size += len(own)
                 if size >= shard_tokens:
