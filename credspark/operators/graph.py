@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from credspark.functions.bins import cut_edges
 from credspark.functions.quantiles import quantile_edges
+from credspark.session import cut_lineage, lookup_side
 
 KEY = "SK_ID_CURR"
 HUB_TYPES = ("organization", "region", "occupation")
@@ -75,33 +76,34 @@ def _subsets(types: Sequence[str]):
 def peer_rate(hubs: DataFrame) -> DataFrame:
     """Mean label over the other applicants sharing at least one hub with each applicant.
 
-    |peers| and their label sum follow from inclusion-exclusion over the combinations of
-    an applicant's hubs: the applicants sharing every hub of a combination are one group
-    of a grouping over those attributes. The applicant itself is then taken out.
+    Applicants with the same three hubs have the same peers, so the work is done once for each
+    set of hubs: |peers| and their label sum follow from inclusion-exclusion over the
+    combinations of its hubs. One join takes the sums back to the applicants, where the
+    applicant itself is taken out.
     """
-    subsets = list(_subsets(HUB_TYPES))
+    sets = hubs.groupBy(*HUB_TYPES).agg(F.count(F.lit(1)).alias("n"),
+                                        F.sum(F.col("TARGET").cast("long")).alias("t"))
+    sets = cut_lineage(sets)
     entries = []
-    for si, sub in enumerate(subsets):
-        present = F.lit(True)
-        for t in sub:
-            present = present & F.col(t).isNotNull()
-        key = F.concat_ws("\u0001", *[F.col(t) for t in sub])
-        sign = 1 if len(sub) % 2 == 1 else -1
-        entries.append(F.when(present, F.struct(F.lit(si).alias("s"), key.alias("k"),
-                                                 F.lit(sign).alias("sign"))))
-    t = F.col("TARGET").cast("long")
-    long = (hubs.select(KEY, t.alias("t"), F.explode(F.array(*entries)).alias("e"))
-            .where(F.col("e").isNotNull())
-            .select(KEY, "t", "e.s", "e.k", "e.sign"))
-    groups = long.groupBy("s", "k").agg(F.count(F.lit(1)).alias("gn"), F.sum("t").alias("gt"))
-    union = (long.join(groups, ["s", "k"], "inner")
-             .groupBy(KEY).agg(F.sum(F.col("sign") * F.col("gn")).alias("un"),
-                               F.sum(F.col("sign") * F.col("gt")).alias("ut"),
-                               F.first("t").alias("t")))
-    out = hubs.select(KEY).join(union, KEY, "left")
-    peers = F.coalesce(F.col("un") - 1, F.lit(0)).cast("long")
-    rate = F.when(peers > 0, (F.col("ut") - F.col("t")) / peers)
-    return out.select(KEY, peers.alias("peers"), rate.cast("double").alias("neighbor_default_rate"))
+    for at, combination in enumerate(_subsets(HUB_TYPES)):
+        values = [F.col(t) for t in combination]
+        # An array with a null would never match another set's; such a combination is left out.
+        present = ~F.exists(F.array(*values), lambda v: v.isNull())
+        sign = 1 if len(combination) % 2 else -1
+        entries.append(F.when(present, F.struct(F.lit(at).alias("at"), F.array(*values).alias("shared"),
+                                                F.lit(sign).alias("sign"))))
+    parts = (sets.select("*", F.explode(F.array_compact(F.array(*entries))).alias("e"))
+             .select(*HUB_TYPES, "n", "t", "e.*"))
+    groups = parts.groupBy("at", "shared").agg(F.sum("n").alias("members"), F.sum("t").alias("defaults"))
+    sums = (parts.join(groups, ["at", "shared"])
+            .groupBy(*[F.col(t).alias(f"_{t}") for t in HUB_TYPES])
+            .agg(F.sum(F.col("sign") * F.col("members")).alias("members"),
+                 F.sum(F.col("sign") * F.col("defaults")).alias("defaults")))
+    same = [F.col(t).eqNullSafe(F.col(f"_{t}")) for t in HUB_TYPES]
+    peers = F.coalesce(F.col("members") - 1, F.lit(0)).cast("long")
+    rate = F.when(peers > 0, (F.col("defaults") - F.col("TARGET")) / peers)
+    return hubs.join(lookup_side(sums), same, "left").select(
+        KEY, peers.alias("peers"), rate.cast("double").alias("neighbor_default_rate"))
 
 
 def neighbourhood(edges: DataFrame, labels: DataFrame, start: int | None, hops: int = 2) -> DataFrame:

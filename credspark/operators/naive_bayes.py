@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from credspark.session import cut_lineage
+
 PRIOR = "prior"
 
 
@@ -75,6 +77,33 @@ class NaiveBayesModel:
     def score(self, df: DataFrame, keep: Sequence[str] = ("SK_ID_CURR", "label")) -> DataFrame:
         return df.select(*keep, self.probability().alias("score"))
 
+    def reasons(self, df: DataFrame, threshold: float, n: int = 4, key: str = "SK_ID_CURR") -> DataFrame:
+        """The features that speak most for class 1, for rows that score at least ``threshold``.
+
+        A feature's weight is the log-probability of its code in class 1 minus that in class 0.
+        Returns up to ``n`` rows with positive weights for each key: ``reason`` (1 for the
+        largest, ties by feature name), ``feature, code, weight, score``.
+        """
+        weights, last = [], {}
+        for f in self.features:
+            known = [a - b for a, b in zip(self.log_probs(f, 1), self.log_probs(f, 0))]
+            # The code after the last one trained stands for all beyond.
+            known.append(self.unseen(f, 1) - self.unseen(f, 0))
+            weights += [(f, at, w) for at, w in enumerate(known)]
+            last[f] = len(known) - 1
+        table = df.sparkSession.createDataFrame(weights, "feature string, at int, weight double")
+        entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("int").alias("code"),
+                                     F.least(F.col(f).cast("int"), F.lit(last[f])).alias("at"))
+                            for f in self.features])
+        # Checkpointed, so that the filter is planned over a column instead of the whole model.
+        scored = cut_lineage(df.select(key, *self.features, self.probability().alias("score")))
+        declined = scored.where(F.col("score") >= threshold).withColumn("codes", entries)
+        order = Window.partitionBy(key).orderBy(F.desc("weight"), "feature")
+        return (declined.select(key, "score", F.inline("codes"))
+                .join(F.broadcast(table), ["feature", "at"]).where("weight > 0")
+                .withColumn("reason", F.row_number().over(order)).where(F.col("reason") <= n)
+                .select(key, "reason", "feature", "code", "weight", "score"))
+
 
 def code_counts(df: DataFrame, features: Sequence[str], label: str = "label",
                 weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:

@@ -1,20 +1,19 @@
 """Discrete Bayesian networks: conditional probability tables and exact posteriors.
 
-Fitting counts every node's family in one scan. Scoring never calls a per-row solver:
-only the factors that mention the outcome or a hidden node matter, so each row is
-expanded over the joint states of those few nodes (bounded by the model, not the data),
-each factor is looked up by a broadcast join on ``(node, parent_states, state)``, and the
-hidden states are summed out with one aggregation per row key.
+Fitting counts every node's family in one scan. Scoring works on the distinct evidence of the
+rows, whose number the model bounds, by joins with the tables and sums over missing states.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from credspark.session import lookup_side
+
 
 def parents_of(edges: Sequence[tuple[str, str]], nodes: Sequence[str]) -> dict[str, list[str]]:
     """Parents of every node, sorted by name."""
@@ -64,48 +63,59 @@ def fit_cpts(df: DataFrame, edges: Sequence[tuple[str, str]], alpha: float = 0.0
     return full.select("node", "parent_states", "state", prob.alias("prob"))
 
 
+def node_states(cpts: DataFrame) -> dict[str, list[str]]:
+    """The states of every node that its table knows, sorted."""
+    return {r["node"]: sorted(r["states"]) for r in
+            cpts.groupBy("node").agg(F.collect_set("state").alias("states")).collect()}
+
+
 def posterior(rows: DataFrame, cpts: DataFrame, edges: Sequence[tuple[str, str]], target: str,
               positive: str, hidden: Sequence[str] = (), key: str = "SK_ID_CURR",
               keep: Sequence[str] = ()) -> DataFrame:
     """Exact P(target = positive | evidence) for every row.
 
-    Evidence is every other network node, except ``hidden`` ones, which are summed out.
-    Only the target's and hidden nodes' own tables and their children's tables enter.
-    A parent combination or state missing from a table counts as uniform over that node's
-    states.
+    Evidence is every other network node. ``hidden`` nodes are summed out for all rows, and a
+    node that is null or has a state that its table doesn't know is summed out for that row. A
+    parent combination missing from a table counts as uniform over that node's states.
+
+    Rows with equal evidence have equal posteriors, so each distinct evidence is worked out once
+    and joined back. Nodes are visited parents first; one without a state takes each of its
+    states in turn, and is summed out as soon as its children have been visited.
     """
     nodes = sorted({*network_nodes(edges), target})
     parents = parents_of(edges, nodes)
-    free = [target, *hidden]
-    children = {n: [c for c in nodes if n in parents[c]] for n in nodes}
-    factors = sorted({f for n in free for f in [n, *children[n]]})
-    state_rows = cpts.select("node", "state").distinct().collect()
-    states = {n: sorted({r["state"] for r in state_rows if r["node"] == n}) for n in nodes}
-    assignments = list(itertools.product(*[states[n] for n in free]))
-    assign = F.explode(F.array(*[
-        F.struct(*[F.lit(v).alias(f"_a_{i}") for i, v in enumerate(a)]) for a in assignments]))
-    base = rows.select(key, *keep, *[F.col(n).cast("string").alias(f"_v_{n}") for n in nodes
-                                     if n not in free], assign.alias("_asg"))
-
-    def value(n):
-        return F.col(f"_asg._a_{free.index(n)}") if n in free else F.col(f"_v_{n}")
-
-    s_count = cpts.groupBy("node").agg(F.count_distinct("state").alias("S"))
-    s_map = {r["node"]: r["S"] for r in s_count.collect()}
-    cur = base
-    for i, fnode in enumerate(factors):
-        table = (cpts.where(F.col("node") == fnode)
-                 .select(F.col("parent_states").alias(f"_ps{i}"), F.col("state").alias(f"_st{i}"),
-                         F.col("prob").alias(f"_p{i}")))
-        cur = (cur.withColumn(f"_ps{i}", F.array(*[value(p) for p in parents[fnode]]).cast("array<string>"))
-               .withColumn(f"_st{i}", value(fnode)))
-        # One node's table: seen parent combinations x states, bounded by the model.
-        cur = cur.join(F.broadcast(table), [f"_ps{i}", f"_st{i}"], "left")
-        cur = cur.withColumn(f"_p{i}", F.coalesce(F.col(f"_p{i}"), F.lit(1.0 / s_map.get(fnode, 1))))
-    joint = F.lit(1.0)
-    for i in range(len(factors)):
-        joint = joint * F.col(f"_p{i}")
-    is_pos = F.col("_asg._a_0") == F.lit(positive)
-    agg = cur.groupBy(key, *keep).agg(F.sum(F.when(is_pos, joint).otherwise(0.0)).alias("_num"),
-                                      F.sum(joint).alias("_den"))
-    return agg.select(key, *keep, F.try_divide(F.col("_num"), F.col("_den")).alias("score"))
+    states = node_states(cpts)
+    evidence = [n for n in nodes if n != target and n not in hidden]
+    seen = rows.select(key, *keep, *[
+        F.when(F.col(n).cast("string").isin(states.get(n, [])), F.col(n).cast("string")).alias(f"_{n}")
+        for n in evidence])
+    lacking = seen.agg(*[F.coalesce(F.bool_or(F.col(f"_{n}").isNull()), F.lit(False)).alias(n)
+                         for n in evidence], F.lit(True)).first()
+    free = {target, *hidden, *[n for n in evidence if lacking[n]]}
+    # The tables of all other nodes have the same value for every state of the free ones.
+    factors = [n for n in TopologicalSorter(parents).static_order() if free & {n, *parents[n]}]
+    given = sorted({m for n in factors for m in (n, *parents[n])} - {target, *hidden})
+    evidence_key = F.to_json(F.struct(F.lit(0).alias("_"), *[F.col(f"_{n}") for n in given]))
+    seen = seen.withColumn("_evidence", evidence_key)
+
+    cur = seen.select("_evidence", *[f"_{n}" for n in given]).distinct().select(
+        "*", *[F.lit(None).cast("string").alias(f"_{n}") for n in (target, *hidden)],
+        F.lit(1.0).alias("_weight"))
+    for at, node in enumerate(factors):
+        uniform = F.lit(1.0 / max(1, len(states.get(node, []))))
+        own = F.col(f"_{node}")
+        if node in free:
+            every = F.array(*[F.lit(s) for s in states.get(node, [])]).cast("array<string>")
+            cur = cur.withColumn(f"_{node}", F.explode(F.when(own.isNull(), every).otherwise(F.array(own))))
+        table = cpts.where(F.col("node") == node).select(
+            F.col("parent_states").alias("_given"), F.col("state").alias("_state"), "prob")
+        combination = F.array(*[F.col(f"_{p}") for p in parents[node]]).cast("array<string>")
+        cur = (cur.withColumn("_given", combination).withColumn("_state", own)
+               .join(lookup_side(table), ["_given", "_state"], "left")
+               .withColumn("_weight", F.col("_weight") * F.coalesce("prob", uniform)))
+        needed = {target, *factors[at + 1:], *[p for n in factors[at + 1:] for p in parents[n]]}
+        live = [f"_{n}" for n in [*given, target, *hidden] if n in needed]
+        cur = cur.groupBy("_evidence", *live).agg(F.sum("_weight").alias("_weight"))
+    hit = F.sum(F.when(F.col(f"_{target}") == positive, F.col("_weight")).otherwise(0.0))
+    scores = cur.groupBy("_evidence").agg(F.try_divide(hit, F.sum("_weight")).alias("score"))
+    return seen.join(lookup_side(scores), "_evidence", "left").select(key, *keep, "score")

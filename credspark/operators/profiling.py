@@ -205,3 +205,30 @@ def normal_qq(values: DataFrame, value: str, points: int = 99) -> DataFrame:
     fit = pts.agg(F.regr_slope("sample", "normal").alias("slope"),
                   F.regr_intercept("sample", "normal").alias("intercept"))
     return pts.crossJoin(fit).select("j", "normal", "sample", "slope", "intercept")
+
+
+def population_drift(rows: DataFrame, features: Sequence[str], is_new: Column) -> DataFrame:
+    """Population stability index of each feature between the rows where ``is_new`` holds and the
+    others: ``feature, states, drift, top_state``.
+
+    A null is a state of its own. Shares are raised to at least one in a million, so a state that
+    one group lacks has a finite shift. ``top_state`` shifts most; ties go to the smallest text,
+    null last. Without rows in either group there is nothing to compare and no row comes back.
+    """
+    entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("state"))
+                        for f in features])
+    counts = (rows.select(is_new.alias("new"), F.explode(entries).alias("e"))
+              .groupBy("e.feature", "e.state")
+              .agg(F.count_if("new").alias("new"), F.count_if(~F.col("new")).alias("old")))
+    # From here on there is one row for each feature and state.
+    everyone = Window.partitionBy("feature")
+    share = {g: F.greatest(F.col(g) / F.nullif(F.sum(g).over(everyone), F.lit(0)), F.lit(1e-6))
+             for g in ("new", "old")}
+    shifts = (counts.withColumn("none", F.least(*[F.sum(g).over(everyone) for g in share]) == 0)
+              .select("feature", "state", "none", share["new"].alias("new"), share["old"].alias("old"))
+              .where("not none")
+              .withColumn("shift", (F.col("new") - F.col("old")) * F.log(F.col("new") / F.col("old"))))
+    order = F.struct(-F.col("shift"), F.col("state").isNull(), F.col("state"))
+    return shifts.groupBy("feature").agg(
+        F.count(F.lit(1)).cast("int").alias("states"), F.sum("shift").alias("drift"),
+        F.min_by("state", order).alias("top_state"))

@@ -34,6 +34,7 @@ from credspark.operators.profiling import (
     normal_qq as normal_qq_of,
     null_profile as null_profile_of,
     numeric_columns,
+    population_drift as drift_of,
     rate_by_category as rate_by_category_of,
     rate_by_quantile as rate_by_quantile_of,
     value_counts as value_counts_of,
@@ -54,7 +55,7 @@ from credspark.session import store
 from credspark.sources.loan_tables import HISTORY_TABLES, read_tables, store_tables
 
 KEY = "SK_ID_CURR"
-_MODEL_TABLES: dict = {}
+_BANDS: dict = {}
 
 
 def tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -65,12 +66,18 @@ def _applicant(spark, folder) -> DataFrame:
     return read_tables(spark, folder, ["applicant"])["applicant"]
 
 
-def stored_model_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The model table of ``folder``, built and stored on first use in this session."""
+def stored_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome and model features of all applicants of ``folder``, built and stored on first use
+    in this session."""
     key = (spark.sparkContext.applicationId, folder)
-    if key not in _MODEL_TABLES:
-        _MODEL_TABLES[key] = store(FE.model_table(tables(spark, folder)), "model_table")
-    return _MODEL_TABLES[key]
+    if key not in _BANDS:
+        _BANDS[key] = store(FE.banded_applicants(tables(spark, folder)), "banded_applicants")
+    return _BANDS[key]
+
+
+def stored_model_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The model table: the stored rows of labelled applicants."""
+    return stored_bands(spark, folder).where(F.col(R.OUTCOME).isNotNull())
 
 
 # ---------------------------------------------------------------------------
@@ -167,6 +174,14 @@ def prior_application_summary(spark: SparkSession, folder: str) -> DataFrame:
         read_tables(spark, folder, ["prior_application"])["prior_application"])
 
 
+def delinquency_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly moves between delinquency bands of card loans and of other loans."""
+    t = read_tables(spark, folder, ["pos_balance", "card_balance"])
+    pos, card = (rollups.roll_rates(t[f"{p}_balance"]).select(F.lit(p).alias("product"), "*")
+                 for p in ("pos", "card"))
+    return pos.unionByName(card)
+
+
 def repayment_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Banded repayment features of every applicant."""
     t = tables(spark, folder)
@@ -355,6 +370,11 @@ def rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return rate_by_category_of(app, cols)
 
 
+def population_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far applicants without an outcome differ from labelled ones, feature by feature."""
+    return drift_of(stored_bands(spark, folder), R.MODEL_FEATURES, F.col(R.OUTCOME).isNull())
+
+
 def _labelled_installments(spark, folder) -> DataFrame:
     t = read_tables(spark, folder, ["applicant", "installment_payment"])
     app = t["applicant"].where(F.col("TARGET").isNotNull()).select(KEY, "TARGET")
@@ -617,6 +637,13 @@ def classify(spark: SparkSession, folder: str) -> DataFrame:
     return EV.classify(naive_bayes_score(spark, folder), NB_THRESHOLD).select(KEY, "label", "predicted")
 
 
+def decline_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The features that speak most for a default of each new applicant to be declined."""
+    codes = NJ.encode(stored_bands(spark, folder))
+    model = NB.fit(codes.where("label is not null"), R.NAIVE_BAYES_FEATURES, alpha=0.01)
+    return model.reasons(codes.where("label is null"), NB_THRESHOLD)
+
+
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """True and false positives and negatives of the naive-Bayes decisions."""
     return EV.confusion_matrix(classify(spark, folder))
@@ -683,6 +710,12 @@ def network_score_partial(spark: SparkSession, folder: str) -> DataFrame:
                          keep=["label"]).select(KEY, "label", "score")
 
 
+def score_new_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """P(default) of applicants without an outcome, whatever evidence each one lacks."""
+    return NJ.score_new_applicants(stored_bands(spark, folder), _applicant(spark, folder),
+                                   _edges(spark, folder))
+
+
 def calibration_error(spark: SparkSession, folder: str) -> DataFrame:
     """Expected calibration error of the expert-network scores."""
     return EV.calibration_error(network_score(spark, folder))

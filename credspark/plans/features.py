@@ -20,6 +20,7 @@ from credspark.operators import rollups
 from credspark.operators.impute import knn_impute, median_impute_employment
 from credspark.operators.recodes import count_flag, modes, outcome_label, recode_membership
 from credspark.plans import recipe as R
+from credspark.session import cut_lineage
 
 KEY = "SK_ID_CURR"
 
@@ -163,10 +164,13 @@ def application_features(applicant: DataFrame, imputed: DataFrame | None = None,
     """Outcome label and the 15 application features for every applicant, in one projection."""
     imputed = imputed_applicant(applicant) if imputed is None else imputed
     stats = fit_application_stats(imputed) if stats is None else stats
-    return imputed.select(
-        KEY, outcome_label("TARGET").alias(R.OUTCOME), *risk_band_columns(),
-        *recode_columns(stats), *quantile_band_columns(stats),
-    )
+    return imputed.select(KEY, *application_columns(stats))
+
+
+def application_columns(stats: dict) -> list[F.Column]:
+    """The outcome label and the 15 application features of an imputed applicant row."""
+    return [outcome_label("TARGET").alias(R.OUTCOME), *risk_band_columns(),
+            *recode_columns(stats), *quantile_band_columns(stats)]
 
 
 # ---------------------------------------------------------------------------
@@ -190,23 +194,29 @@ def repayment_bands(applicant: DataFrame, s: dict[str, DataFrame]) -> DataFrame:
          .join(s["utilization"].select(KEY, "avg_utilization"), KEY, "left")
          .join(s["delinquency"].select(KEY, "max_dpd", "active_contracts"), KEY, "left")
          .join(s["prior"].select(KEY, "prior_approved", "prior_refused"), KEY, "left"))
+    return j.select(KEY, *repayment_columns())
+
+
+def repayment_columns() -> list[F.Column]:
     b = R.REPAYMENT_BANDS
-    return j.select(
-        KEY,
+    return [
         _band(F.col("on_time_rate"), b["PaymentHistory"]).alias("PaymentHistory"),
         _band(F.col("avg_utilization"), b["CreditUtilization"]).alias("CreditUtilization"),
         _band(F.col("max_dpd"), b["DPD"]).alias("DPD"),
         count_flag("active_contracts", "Active", "Inactive").alias("ContractStatus"),
         count_flag("prior_approved", "Yes", "No").alias("PriorLoanApproved"),
         _band(F.col("prior_refused"), b["PrevRejected"]).alias("PrevRejected"),
-    )
+    ]
 
 
 def bureau_bands(applicant: DataFrame, bureau: DataFrame) -> DataFrame:
     """Banded bureau features per applicant; applicants without bureau rows take fills."""
     j = applicant.select(KEY).join(bureau, KEY, "left")
-    return j.select(KEY, *[_band(F.col(spec[0]), spec).alias(name)
-                           for name, spec in R.BUREAU_BANDS.items()])
+    return j.select(KEY, *bureau_columns())
+
+
+def bureau_columns() -> list[F.Column]:
+    return [_band(F.col(spec[0]), spec).alias(name) for name, spec in R.BUREAU_BANDS.items()]
 
 
 def closed_share() -> F.Column:
@@ -216,20 +226,47 @@ def closed_share() -> F.Column:
 def bureau_quantile_bands(applicant: DataFrame, bureau: DataFrame,
                           edges: dict | None = None) -> DataFrame:
     """Quartile bands of credit age and closed share, fitted on all bureau owners."""
-    q_age, age_labels, age_fill = R.CREDIT_AGE_BANDS
-    q_cls, cls_labels, cls_fill = R.CLOSED_SHARE_BANDS
     if edges is None:
         edges = quantile_edges(bureau, {"age": F.col("avg_credit_age"), "closed": closed_share()},
-                               {"age": q_age, "closed": q_cls})
+                               {"age": R.CREDIT_AGE_BANDS[0], "closed": R.CLOSED_SHARE_BANDS[0]})
     j = applicant.select(KEY).join(bureau.select(KEY, "avg_credit_age", "closed_credits",
                                                  "total_credits"), KEY, "left")
-    return j.select(
-        KEY,
+    return j.select(KEY, *bureau_quantile_columns(edges))
+
+
+def bureau_quantile_columns(edges: dict) -> list[F.Column]:
+    _, age_labels, age_fill = R.CREDIT_AGE_BANDS
+    _, cls_labels, cls_fill = R.CLOSED_SHARE_BANDS
+    return [
         F.coalesce(cut_edges(F.col("avg_credit_age"), edges["age"], age_labels),
                    F.lit(age_fill)).alias("CreditAge"),
         F.coalesce(cut_edges(closed_share(), edges["closed"], cls_labels),
                    F.lit(cls_fill)).alias("ClosedVsActive"),
-    )
+    ]
+
+
+def loan_feature_table(tables: dict[str, DataFrame]) -> DataFrame:
+    """One wide row per applicant: imputed application fields, the derived features, the
+    numeric history summaries and the banded history features, filled.
+
+    Each history table is read once: its summary joins once, and its bands are columns of the
+    joined row. The bureau summary, on which quartiles are fitted before, is checkpointed.
+    """
+    summaries = history_summaries(tables)
+    summaries["bureau"] = cut_lineage(summaries["bureau"])
+    imputed = imputed_applicant(tables["applicant"])
+    stats, edges = fit_model_statistics(imputed, summaries["bureau"])
+    wide = imputed
+    for name in ("installment", "utilization", "delinquency", "bureau", "prior"):
+        wide = wide.join(summaries[name], KEY, "left")
+    history = [c for c in wide.columns if c not in imputed.columns]
+    return wide.select(*imputed.columns, *application_columns(stats), *history, *repayment_columns(),
+                       *bureau_columns(), *bureau_quantile_columns(edges))
+
+
+def banded_applicants(tables: dict[str, DataFrame]) -> DataFrame:
+    """The outcome (null while unknown) and the 28 model features of every applicant."""
+    return loan_feature_table(tables).select(KEY, R.OUTCOME, *R.MODEL_FEATURES)
 
 
 def model_table(tables: dict[str, DataFrame]) -> DataFrame:
@@ -237,31 +274,4 @@ def model_table(tables: dict[str, DataFrame]) -> DataFrame:
 
     Unlabelled applicants take part in every fitted quantile, median and mode.
     """
-    applicant = tables["applicant"]
-    s = history_summaries(tables)
-    imputed = imputed_applicant(applicant)
-    stats, bureau_edges = fit_model_statistics(imputed, s["bureau"])
-    app = application_features(applicant, imputed, stats)
-    rep = repayment_bands(applicant, s)
-    bur = bureau_bands(applicant, s["bureau"])
-    bq = bureau_quantile_bands(applicant, s["bureau"], bureau_edges)
-    j = (app.where(F.col(R.OUTCOME).isNotNull())
-         .join(rep, KEY, "inner").join(bur, KEY, "inner").join(bq, KEY, "inner"))
-    return j.select(KEY, R.OUTCOME, *R.MODEL_FEATURES)
-
-
-def loan_feature_table(tables: dict[str, DataFrame]) -> DataFrame:
-    """One wide row per applicant: imputed application fields, the derived features, the
-    numeric history summaries and the banded history features, filled."""
-    applicant = tables["applicant"]
-    s = history_summaries(tables)
-    imputed = imputed_applicant(applicant)
-    stats, bureau_edges = fit_model_statistics(imputed, s["bureau"])
-    app = application_features(applicant, imputed, stats)
-    wide = imputed.join(app, KEY, "inner")
-    for name in ("installment", "utilization", "delinquency", "bureau", "prior"):
-        wide = wide.join(s[name], KEY, "left")
-    wide = (wide.join(repayment_bands(applicant, s), KEY, "inner")
-            .join(bureau_bands(applicant, s["bureau"]), KEY, "inner")
-            .join(bureau_quantile_bands(applicant, s["bureau"], bureau_edges), KEY, "inner"))
-    return wide
+    return banded_applicants(tables).where(F.col(R.OUTCOME).isNotNull())

@@ -17,9 +17,10 @@ from credspark.operators import evaluation as EV
 from credspark.operators import naive_bayes as NB
 from credspark.operators import network as NET
 from credspark.operators import sampling as SP
+from credspark.operators.impute import SCORE_COLUMNS
 from credspark.operators.recodes import ordinal_code, outcome_code
 from credspark.plans import recipe as R
-from credspark.session import store
+from credspark.session import publish, store
 
 KEY = "SK_ID_CURR"
 
@@ -105,6 +106,28 @@ def learned_network_run(model_table: DataFrame, expert_edges: list[tuple[str, st
         _network_eval("learned", train, cal, test, learned, alpha=0.1))
 
 
+def score_new_applicants(banded: DataFrame, applicant: DataFrame,
+                         edges: list[tuple[str, str]]) -> DataFrame:
+    """Probability of default of applicants without an outcome: ``SK_ID_CURR, score, missing``.
+
+    The network is fitted on the labelled applicants, published as ``expert_network`` and read
+    back from there. ``missing`` names the nodes that are no evidence for an applicant and are
+    summed out: null ones, states never seen in training, and outside scores that were imputed.
+    """
+    tables = publish(NET.fit_cpts(banded.where(F.col(R.OUTCOME).isNotNull()), edges, alpha=0.01,
+                                  alone=[R.OUTCOME]), "expert_network")
+    imputed = {name: F.col(spec[0]).isNull() for name, spec in R.APPLICATION_BANDS.items()
+               if spec[0] in SCORE_COLUMNS}
+    states = NET.node_states(tables)
+    nodes = [n for n in NET.network_nodes(edges) if n != R.OUTCOME]
+    new = banded.where(F.col(R.OUTCOME).isNull()).join(applicant.select(KEY, *SCORE_COLUMNS), KEY)
+    usable = {n: F.col(n).isin(states.get(n, [])) & ~imputed.get(n, F.lit(False)) for n in nodes}
+    rows = new.select(KEY, *[F.when(usable[n], F.col(n)).alias(n) for n in nodes])
+    missing = F.array_compact(F.array(*[F.when(F.col(n).isNull(), n) for n in nodes]))
+    return NET.posterior(rows.withColumn("missing", missing), tables, edges, R.OUTCOME,
+                         R.OUTCOME_STATES[1], keep=["missing"]).select(KEY, "score", "missing")
+
+
 def naive_bayes_run(model_table: DataFrame, seed: int = 42) -> DataFrame:
     """Naive Bayes: encode, hold out 20% for testing, replace training defaulters by a
     bootstrap sample as large as the repayers (weights), pick the smoothing constant by

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -62,3 +64,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never a local checkpoint)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def lookup_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """``df`` checkpointed, and marked for broadcasting if it has at most ``rows`` rows. A longer
+    one is joined by a shuffle, in which Spark splits crowded keys."""
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= rows else df
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the newest version of a named table and return it. Later sessions with the
+    same shared folder find it by :func:`published`; earlier versions stay."""
+    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(
+        f"{shared_dir(df.sparkSession)}/published/{name}")
+    return published(df.sparkSession, name, version)
+
+
+def published(spark: SparkSession, name: str, version: str | None = None) -> DataFrame:
+    """A version of a named table, by default the newest."""
+    rows = spark.read.parquet(f"{shared_dir(spark)}/published/{name}")
+    if version is None:
+        version = rows.agg(F.max("version")).first()[0]
+    return rows.where(F.col("version") == version).drop("version")

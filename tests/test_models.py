@@ -66,6 +66,43 @@ def test_smoothing_selection_matches_refitting_each_fold(spark):
     assert sum(r["chosen"] for r in out.values()) == 1
 
 
+def test_missing_evidence_is_summed_out_for_its_row(spark):
+    """Rows that lack different nodes, or have a state never trained, against enumeration."""
+    edges = [*EDGES, ("C", "E"), ("H", "E")]
+    rows = [(*r, "st"[(r[3] == "u") ^ (r[0] % 5 == 0)]) for r in _net_rows()]
+    schema = "SK_ID_CURR long, A string, H string, C string, Y string, E string"
+    cpts = NET.fit_cpts(spark.createDataFrame(rows, schema), edges, alpha=0.01)
+    table = {(r["node"], tuple(r["parent_states"]), r["state"]): r["prob"] for r in cpts.collect()}
+    states = {"A": "pq", "H": "xyz", "C": "uv", "Y": "DR", "E": "st"}
+    parents = NET.parents_of(edges, list(states))
+    asked = [(0, "p", "x", "u", None, "s"), (1, None, "x", "v", None, "s"), (2, "q", None, None, None, "t"),
+             (3, None, None, None, None, None), (4, "p", "never", "u", None, None), (5, "p", "x", "u", None, "s")]
+    found = {r["SK_ID_CURR"]: r["score"] for r in
+             NET.posterior(spark.createDataFrame(asked, schema), cpts, edges, "Y", "D").collect()}
+    for key, *values in asked:
+        row = dict(zip("AHCYE", values))
+        mass = {"D": 0.0, "R": 0.0}
+        for combination in itertools.product(*states.values()):
+            full = dict(zip(states, combination))
+            if all(row[n] in (None, "never", full[n]) for n in full):
+                mass[full["Y"]] += np.prod([table.get((n, tuple(full[p] for p in parents[n]), full[n]),
+                                                      1 / len(states[n])) for n in full])
+        assert found[key] == pytest.approx(mass["D"] / (mass["D"] + mass["R"]))
+
+
+def test_reasons_are_the_largest_positive_weights(spark):
+    rows = [(i, i % 2, (i % 2) * (i % 3 > 0), i % 3) for i in range(60)]
+    train = spark.createDataFrame(rows, "SK_ID_CURR long, label int, a int, b int")
+    model = NB.fit(train, ["b", "a"], alpha=0.01)
+    asked = spark.createDataFrame([(1, 1, 0), (2, 0, 0), (3, 9, 1)], "SK_ID_CURR long, a int, b int")
+    found = {(r["SK_ID_CURR"], r["reason"]): r for r in model.reasons(asked, 0.6).collect()}
+    first = found[1, 1]
+    assert (first["feature"], first["code"]) == ("a", 1)
+    assert first["weight"] == pytest.approx(model.log_probs("a", 1)[1] - model.log_probs("a", 0)[1])
+    assert all(r["weight"] > 0 and r["score"] >= 0.6 for r in found.values())
+    assert not any(key == 2 for key, _ in found)
+
+
 EDGES = [("A", "Y"), ("H", "Y"), ("H", "C"), ("A", "C")]
 
 

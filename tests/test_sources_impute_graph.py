@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from credspark.operators import graph as G
 from credspark.operators.impute import knn_impute, median_impute_employment, mode_value
+from credspark.operators.profiling import population_drift
+from credspark.operators.rollups import roll_rates
+from credspark.session import publish, published
 from credspark.sources.loan_tables import SCHEMAS, SchemaError, conform
 
 APP = SCHEMAS["applicant"]
@@ -99,3 +102,30 @@ def test_neighbourhood_two_hops(spark):
     assert out[("applicant", "2")]["distance"] == 2 and out[("applicant", "2")]["label"] == 1
     assert ("applicant", "3") not in out
     assert G.neighbourhood(G.attribute_edges(hubs), app, None).count() == 0
+
+
+def test_roll_rates_bridge_no_gap_and_merge_repeated_months(spark):
+    rows = [(1, -5, 0), (1, -4, 12), (1, -4, 45), (1, -4, None), (1, -3, 0), (1, -1, 90), (1, None, 7),
+            (2, -2, None), (2, -1, 3), (3, -2, 0), (3, -1, 0), (4, -3, -1), (4, -2, 60), (4, -1, 61)]
+    balance = spark.createDataFrame(rows, "SK_ID_PREV long, MONTHS_BALANCE int, SK_DPD int")
+    found = {(r["from_band"], r["to_band"]): (r["moves"], r["share"]) for r in roll_rates(balance).collect()}
+    assert found == {("None", "Medium"): (2, 2 / 3), ("None", "None"): (1, 1 / 3),
+                     ("Medium", "None"): (1, 0.5), ("Medium", "High"): (1, 0.5)}
+
+
+def test_drift_is_symmetric_and_counts_null_as_a_state(spark):
+    rows = spark.createDataFrame([(i < 4, "a" if i % 2 else None, "same") for i in range(9)],
+                                 "new boolean, f string, g string")
+    found = {r["feature"]: r for r in population_drift(rows, ["f", "g"], F.col("new")).collect()}
+    swapped = {r["feature"]: r for r in population_drift(rows, ["f", "g"], ~F.col("new")).collect()}
+    shift = (0.5 - 0.4) * math.log(0.5 / 0.4), (0.5 - 0.6) * math.log(0.5 / 0.6)
+    assert found["f"]["drift"] == pytest.approx(sum(shift)) == pytest.approx(swapped["f"]["drift"])
+    assert (found["f"]["states"], found["f"]["top_state"]) == (2, "a")
+    assert (found["g"]["states"], found["g"]["drift"]) == (1, 0.0)
+    assert population_drift(rows.where("new"), ["f"], F.col("new")).count() == 0
+
+
+def test_the_newest_published_table_is_found(spark):
+    for n in (3, 5):
+        publish(spark.range(n), "numbers")
+    assert published(spark, "numbers").count() == 5
