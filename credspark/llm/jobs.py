@@ -1,6 +1,6 @@
 """The operators applied to whole tables of a folder, one function ``(spark, folder)`` each.
 
-Tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
+Tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
 ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credspark.llm.curve_search import nearest
+from credspark.llm.filter_audit import audit_orders, failure_counts
 from credspark.llm.line_dedup import LineIndex
 from credspark.llm.mixture import capped_targets, mix
 from credspark.llm.packing import pack_documents
+from credspark.llm.shard_tree import Shard, place_documents
 from credspark.llm.shingle_join import similar_documents
 from credspark.llm.term_search import top_embedding_products
 from credspark.llm.toxicity import fit_toxicity, score_toxicity
@@ -30,6 +32,10 @@ SITE_RULES = (Rule("allow", "org/"), Rule("block", "example.org/es/"),
 #: Weights that sources take in turn, and how often a document may be used.
 MIX_WEIGHTS, MIX_REPEATS = (5, 2, 1), 3
 CAPACITY, PACK_END, STORE_END = 4096, 1, 2
+#: Two regions of two racks with four shards each, and a new shard that gets a region of its own.
+SHARDS = [Shard(region, rack, 8 * r + 4 * k + i) for r, region in enumerate(("north", "south"))
+          for k, rack in enumerate(("a", "b")) for i in range(4)]
+NEW_SHARD = Shard("annex", "a", len(SHARDS))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -137,3 +143,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
     return weighted_mix(docs).select("doc_id", "size", "source_size", "target",
                                      (F.col("size") * F.col("times")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document stands on 16 shards, and where it would with one more."""
+    placed = place_documents(table(spark, folder, "documents"), SHARDS, [*SHARDS, NEW_SHARD])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+                         F.col("planned_shard").alias("grown_shard"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language in every order."""
+    return audit_orders(failure_counts(table(spark, folder, "documents"),
+                                       table(spark, folder, "labels")))
