@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credspark.functions.quantiles import quantiles_long, running_totals
@@ -169,3 +169,26 @@ def score_summary(scored: DataFrame, score: str = "score", levels=(0.2, 0.3, 0.4
                          .alias(nm) for lv, nm in zip(levels, names)])
     med = quantiles_long(scored, {"s": s}, [0.5]).agg(F.max("value").alias("median"))
     return basic.crossJoin(med).select("min", "max", "mean", "median", *names)
+
+
+def fairness_report(decisions: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """How decisions fall on the states of each attribute.
+
+    ``decisions`` has ``label`` and ``predicted`` (1: declined) and the attributes. Returns
+    ``attribute, state, n, declined_share, wrongly_declined_share`` (of those who repaid),
+    ``missed_share`` (not declined, of those who defaulted) and ``approval_ratio``, the approved
+    share over the attribute's highest. A share of nobody is null. A null state has its own row.
+    """
+    declined = F.col("predicted") == 1
+    entries = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("state"))
+                        for a in attributes])
+    states = (decisions.select("label", declined.cast("int").alias("declined"),
+                               F.inline(entries))
+              .groupBy("attribute", "state").agg(
+                  F.count(F.lit(1)).alias("n"), F.avg("declined").alias("declined_share"),
+                  F.avg(F.when(F.col("label") == 0, F.col("declined")))
+                  .alias("wrongly_declined_share"),
+                  F.avg(F.when(F.col("label") == 1, 1 - F.col("declined"))).alias("missed_share")))
+    approved = 1 - F.col("declined_share")
+    best = F.max(approved).over(Window.partitionBy("attribute"))  # one row for each state
+    return states.withColumn("approval_ratio", F.when(best > 0, approved / best))

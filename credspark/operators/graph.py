@@ -137,3 +137,63 @@ def neighbourhood(edges: DataFrame, labels: DataFrame, start: int | None, hops:
     lab = labels.select(F.lit("applicant").alias("node_type"), F.col(KEY).cast("string").alias("node"),
                         F.col("TARGET").cast("int").alias("label"))
     return visited.join(lab, ["node_type", "node"], "left").select("node_type", "node", "distance", "label")
+
+
+def spread_risk(applicant: DataFrame, tolerance: float = 5e-6, sweeps: int = 4) -> DataFrame:
+    """Risk of applicants without an outcome, passed on through the hubs that they share.
+
+    A labelled applicant's risk is its ``TARGET``, a hub's the mean risk of its applicants, an
+    unlabelled applicant's the mean risk of its hubs. Region hubs are fitted on labelled
+    applicants. Returns ``SK_ID_CURR, hubs, risk`` for unlabelled applicants, within
+    ``tolerance``; risk is null where no chain of hubs leads to a labelled one.
+
+    Messages only pass between hubs, over the unlabelled applicants that they share, as sums.
+    They start once from risk 0 and once from risk 1. The two bound the solution from below and
+    above, so their distance says when it is settled. ``sweeps`` rounds run in each Spark job.
+    """
+    known = F.col("TARGET").isNotNull()
+    edges = quantile_edges(applicant.where(known), {"region": F.col("REGION_POPULATION_RELATIVE")},
+                           5)["region"]
+    density = F.col("REGION_POPULATION_RELATIVE")
+    inside = F.least(F.greatest(density, F.lit(edges[0])), F.lit(edges[-1])) if edges else density
+    hubs = applicant.select(
+        KEY, "TARGET", F.array_compact(F.array(
+            F.concat(F.lit("organization="), F.col("ORGANIZATION_TYPE")),
+            F.concat(F.lit("region="), cut_edges(F.when(density.isNotNull(), inside), edges)
+                     .cast("string")),
+            F.concat(F.lit("occupation="), F.col("OCCUPATION_TYPE")))).alias("hubs"))
+    # Applicants with the same hubs count together from here on.
+    kinds = cut_lineage(hubs.groupBy("hubs").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("TARGET").alias("bad"),
+        F.count_if(~known).alias("open")).na.fill(0))
+    members = kinds.select(F.explode("hubs").alias("hub"), "*")
+    base = members.groupBy("hub").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    links = cut_lineage(
+        members.where("open > 0").select("hub", F.explode("hubs").alias("other"),
+                                         (F.col("open") / F.size("hubs")).alias("part"))
+        .groupBy("hub", "other").agg(F.sum("part").alias("part"))
+        .join(base.select("hub", "n"), "hub").select("hub", "other", (F.col("part") / F.col("n"))
+                                                     .alias("part")))
+    own = cut_lineage(base.select("hub", (F.col("bad") / F.col("n")).alias("own")))
+    risk = own.select("hub", F.lit(0.0).alias("low"), F.lit(1.0).alias("high"))
+    unsettled = None
+    while True:
+        for _ in range(sweeps):
+            sent = (links.join(risk.withColumnRenamed("hub", "other"), "other").groupBy("hub")
+                    .agg(*[F.sum(F.col("part") * F.col(side)).alias(side) for side in ("low", "high")]))
+            risk = own.join(sent, "hub", "left").select("hub", *[
+                (F.col("own") + F.coalesce(side, F.lit(0.0))).alias(side) for side in ("low", "high")])
+        risk = cut_lineage(risk)
+        gap = F.col("high") - F.col("low")
+        # Hubs that no label reaches stay at 0 and 1. Others leave these bounds in time.
+        untouched = gap > 1 - 1e-12
+        state = risk.agg(F.count_if((gap > tolerance) & ~untouched), F.count_if(untouched)).first()
+        if state[0] == 0 and (state[1] == 0 or state[1] == unsettled):
+            break
+        unsettled = state[1]
+    settled = risk.select("hub", F.when(~untouched, (F.col("low") + F.col("high")) / 2).alias("risk"))
+    found = (kinds.where("open > 0").select("hubs", F.explode("hubs").alias("hub"))
+             .join(settled, "hub").groupBy("hubs").agg(F.avg("risk").alias("risk")))
+    # There may be as many kinds as applicants, so the join is left to Spark.
+    return hubs.where(~known).join(found, "hubs", "left").select(
+        KEY, F.size("hubs").alias("hubs"), "risk")

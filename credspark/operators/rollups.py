@@ -154,21 +154,29 @@ FROM prior_application GROUP BY SK_ID_CURR
 """
 
 
-def roll_rates(balance: DataFrame) -> DataFrame:
-    """How loans move between delinquency bands from one month to the next.
+def monthly_bands(balance: DataFrame) -> DataFrame:
+    """Each loan's delinquency band in each month: ``SK_ID_PREV, MONTHS_BALANCE, band``.
 
-    A loan's state in a month is the band of its most days past due there; months or days past
-    due that are null give none. A move needs states in two consecutive months. Returns
-    ``from_band, to_band, moves, share``, the shares of each ``from_band`` summing to 1.
+    The band is that of its most days past due in the month; rows whose month or days past due
+    are null give none.
     """
-    months = (balance.where("MONTHS_BALANCE is not null and SK_DPD is not null")
-              .groupBy("SK_ID_PREV", "MONTHS_BALANCE").agg(F.max("SK_DPD").alias("dpd")))
     band = (F.when(F.col("dpd") <= 0, "None").when(F.col("dpd") <= 30, "Low")
             .when(F.col("dpd") <= 60, "Medium").otherwise("High"))
+    return (balance.where("MONTHS_BALANCE is not null and SK_DPD is not null")
+            .groupBy("SK_ID_PREV", "MONTHS_BALANCE").agg(F.max("SK_DPD").alias("dpd"))
+            .select("SK_ID_PREV", "MONTHS_BALANCE", band.alias("band")))
+
+
+def roll_rates(balance: DataFrame) -> DataFrame:
+    """How loans move between delinquency bands from one month to the next.
+
+    A move needs bands in two consecutive months. Returns ``from_band, to_band, moves, share``,
+    the shares of each ``from_band`` summing to 1.
+    """
     # One row for each month of a loan, so a window holds no more than the loan's term.
     loan = Window.partitionBy("SK_ID_PREV").orderBy("MONTHS_BALANCE")
-    states = months.select(
-        band.alias("from_band"), F.lead(band).over(loan).alias("to_band"),
+    states = monthly_bands(balance).select(
+        F.col("band").alias("from_band"), F.lead("band").over(loan).alias("to_band"),
         (F.lead("MONTHS_BALANCE").over(loan) - F.col("MONTHS_BALANCE")).alias("step"))
     moves = states.where("step = 1").groupBy("from_band", "to_band").agg(F.count(F.lit(1)).alias("moves"))
     share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_band"))

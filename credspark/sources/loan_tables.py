@@ -8,10 +8,15 @@ entry, so every later operator has one notion of "missing". Text is kept as stor
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from credspark.session import publish
+
 L, I, D, S = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
 
 
@@ -75,23 +80,25 @@ class SchemaError(ValueError):
     """A loan table lacks a declared column or stores it with an unreadable type."""
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, source: str | None = None) -> DataFrame:
     """Project ``df`` onto the declared schema of ``table``.
 
     Columns are selected by name in declared order and cast to their declared types;
-    floating NaN becomes null. Extra stored columns are dropped.
+    floating NaN becomes null. Extra stored columns are dropped. Errors name ``source``, the
+    file that the rows come from, if it is given.
     """
+    where = f"table {table}" + (f" ({source})" if source else "")
     declared = SCHEMAS[table]
     stored = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in declared.fields:
         if field.name not in stored:
-            raise SchemaError(f"table {table}: required column {field.name} is missing")
+            raise SchemaError(f"{where}: required column {field.name} is missing")
         have = stored[field.name]
         allowed = _WIDENINGS[type(field.dataType)]
         if not isinstance(have, allowed):
             raise SchemaError(
-                f"table {table}: column {field.name} is stored as {have.simpleString()}, "
+                f"{where}: column {field.name} is stored as {have.simpleString()}, "
                 f"which cannot be read as {field.dataType.simpleString()}"
             )
         c = F.col(field.name)
@@ -105,20 +112,24 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     """Read one loan table from ``path`` (Parquet, or headed CSV) with its declared schema.
 
     CSV columns are found by name, in any order and among others. Applications without a
-    ``TARGET`` column are those whose outcome isn't known yet.
+    ``TARGET`` column are those whose outcome isn't known yet. Quoted fields may hold commas,
+    doubled quotes and line breaks, so a file is read by one task; empty fields are null.
     """
     if fmt == "csv":
-        names = spark.read.csv(path, header=True).columns
+        quoting = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n"}
+        names = spark.read.csv(path, **quoting).columns
         declared = {f.name: f for f in SCHEMAS[table]}
         schema = T.StructType([declared.get(n, T.StructField(n, T.StringType())) for n in names])
-        raw = spark.read.csv(path, schema=schema, header=True, mode="FAILFAST")
+        raw = spark.read.csv(path, schema=schema, mode="FAILFAST", **quoting)
+        raw = raw.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name)
+                           if isinstance(f.dataType, T.StringType) else f.name for f in schema])
         if table == "applicant" and "TARGET" not in names:
             raw = raw.withColumn("TARGET", F.lit(None).cast("int"))
     elif fmt == "parquet":
         raw = spark.read.parquet(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    return conform(raw, table)
+    return conform(raw, table, path)
 
 
 def read_tables(spark: SparkSession, folder: str, names=LOAN_TABLES,
@@ -128,6 +139,19 @@ def read_tables(spark: SparkSession, folder: str, names=LOAN_TABLES,
     return {n: read_table(spark, f"{folder.rstrip('/')}/{n}.{ext}", n, fmt) for n in names}
 
 
+def import_files(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+    """Import headed CSV files and publish each table under ``loans_<table>``.
+
+    A table may come in several files, which are stacked by column name. Returns the published
+    tables, which later sessions find by :func:`credspark.session.published`.
+    """
+    stored = {}
+    for table, paths in files.items():
+        parts = [read_table(spark, path, table, "csv") for path in paths]
+        stored[table] = publish(reduce(DataFrame.unionByName, parts), f"loans_{table}")
+    return stored
+
+
 def store_tables(spark: SparkSession, folder: str, out_folder: str,
                  fmt: str = "parquet") -> DataFrame:
     """Read the seven raw loan files, normalise them and write each as Parquet.
