@@ -36,16 +36,21 @@ def first_copies(rows: DataFrame, most: int) -> DataFrame:
 
 
 def search_blocks(candidates: DataFrame, queries: DataFrame, top: int, value_type: str,
-                  index: Callable, lowest: bool) -> DataFrame:
+                  index: Callable, lowest: bool, slices: int = 1) -> DataFrame:
     """The ``top`` candidates of every query over all the blocks that it visits.
 
     Both tables have ``block, id, vector``; a query appears once for each of its blocks.
     ``index(ids, values, offsets)`` prepares a block (ids ascending) and returns a function from
-    a query's id and vector to the positions and scores of its best candidates. Returns
+    a query's id and vector to the positions and scores of its best candidates. With ``slices``,
+    a block's queries are divided among so many tasks, each with its own index. Returns
     ``query_id, rank, vec_id, score``; ties go to the smaller ``vec_id``.
     """
-    rows = (candidates.select("block", F.lit(0).alias("role"), "id", "vector")
-            .unionByName(queries.select("block", F.lit(1).alias("role"), "id", "vector")))
+    part = F.pmod(F.xxhash64("id"), F.lit(slices))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
+    rows = (candidates.select("block", copies.alias("part"), F.lit(0).alias("role"), "id", "vector")
+            .unionByName(queries.select("block", part.cast("int").alias("part"),
+                                        F.lit(1).alias("role"), "id", "vector"))
+            .withColumn("block", F.col("block") * slices + F.col("part")).drop("part"))
     spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["query_id", "vec_id", "score"]
     kind = pa.int64() if value_type == "long" else pa.float64()

@@ -168,8 +168,17 @@ class LineIndex(NamedTuple):
                        .where((F.col("n_docs") > 0) | (F.col("old") > 0)),
                        "line_counts", spread=False)
         was, now = F.col("old") >= self.min_docs, F.col("n_docs") >= self.min_docs
-        crossed = merged.where(was != now).select(self._shard().alias("shard"), "key",
-                                                  now.alias("enters"))
+        # A filter that gets too full starts again, larger, with all its lines from the counts.
+        slots = F.octet_length("filter") / 2
+        full = F.broadcast(  # at most one row for each shard
+            merged.where(now).groupBy(self._shard().alias("shard")).agg(F.count("*").alias("n"))
+            .join(self.filters, "shard").where(F.col("n") > 0.9 * slots)
+            .select("shard", F.lit(True).alias("full")))
+        fresh = F.coalesce("full", F.lit(False))
+        crossed = (merged.withColumn("shard", self._shard()).join(full, "shard", "left")
+                   .where(F.when(fresh, now).otherwise(was != now))
+                   .select("shard", "key", now.alias("enters")))
+        usable = self.filters.join(full, "shard", "left_anti")
 
         def move(old: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
             own = (CuckooFilter.from_bytes(old["filter"].iloc[0]) if len(old)
@@ -179,7 +188,7 @@ class LineIndex(NamedTuple):
             shard = (old if len(old) else changes)["shard"].iloc[0]
             return pd.DataFrame({"shard": [shard], "filter": [own.to_bytes()]})
 
-        filters = store(self.filters.groupBy("shard").cogroup(crossed.groupBy("shard"))
+        filters = store(usable.groupBy("shard").cogroup(crossed.groupBy("shard"))
                         .applyInPandas(move, "shard int, filter binary"),
                         "line_filters", spread=False)
         return self._replace(counts=merged.where("n_docs > 0").select("key", "n_docs"),

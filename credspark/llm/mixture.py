@@ -45,6 +45,40 @@ def least_cost_flow(patterns: Sequence[tuple[tuple, int]], quotas: Mapping[str |
                     repeats: int) -> list[float]:
     """How much of each pattern ``(sources, size)`` to take, repeats counted.
 
+    Sources that no pattern links, directly or over others, are solved apart, so thousands of
+    sources with few overlaps take no longer than as many small problems.
+    """
+    leader = {s: s for s in quotas}
+
+    def head(source: str | None) -> str | None:
+        while leader[source] != source:
+            leader[source] = source = leader[leader[source]]
+        return source
+
+    for members, _ in patterns:
+        known = [head(s) for s in members if s in quotas]
+        for s in known[1:]:
+            leader[head(s)] = head(known[0])
+    parts: dict = defaultdict(list)
+    for p, (members, _) in enumerate(patterns):
+        for s in members:
+            if s in quotas:
+                parts[head(s)].append(p)
+                break
+    own: dict = defaultdict(dict)
+    for s, quota in quotas.items():
+        own[head(s)][s] = quota
+    taken = [0.0] * len(patterns)
+    for first, places in parts.items():
+        for p, amount in zip(places, _flow([patterns[p] for p in places], own[first], repeats)):
+            taken[p] = amount
+    return taken
+
+
+def _flow(patterns: Sequence[tuple[tuple, int]], quotas: Mapping[str | None, float],
+          repeats: int) -> list[float]:
+    """The least-cost flow through linked sources.
+
     Each further use of a pattern costs one more than the one before. Flow goes along cheapest
     paths, found with node prices that keep all costs positive, until the quotas are full or
     every pattern is used up.
@@ -155,5 +189,5 @@ def mix(docs: DataFrame, quotas: Mapping[str | None, float], size: Column, membe
     more = first | F.coalesce(F.col("_order") == F.col("_filler"), F.lit(False))
     more = F.when(F.col("_stop").isNull(), F.lit(False)).otherwise(more)
     return (sized.join(F.broadcast(plan), "_pattern", "left")
-            .withColumn("times", F.col("_whole") + more.cast("int"))
+            .withColumn("times", F.least(F.col("_whole") + more.cast("int"), F.lit(repeats)))
             .select(*docs.columns, "size", "times"))

@@ -47,21 +47,24 @@ def _postings(top: int):
 
 
 def top_products(vectors: DataFrame, is_query: Column, top: int,
-                 block_rows: int = BLOCK_ROWS) -> DataFrame:
+                 block_rows: int = BLOCK_ROWS, slice_rows: int = 4 * BLOCK_ROWS) -> DataFrame:
     """The ``top`` largest inner products of each query with every other row.
 
     ``vectors`` has ``id`` (long) and ``vector`` (array of long). Returns ``query_id, rank,
     vec_id, score`` with ties to the smaller id. A missing component counts as zero; null
-    vectors and null components take no part. With fewer candidates all are returned.
+    vectors and null components take no part. With fewer candidates all are returned. A task
+    compares about ``slice_rows`` queries with ``block_rows`` candidates.
     """
     rows = vectors.where(F.coalesce(
         F.forall("vector", lambda x: x.isNotNull()), F.lit(False)) & F.col("id").isNotNull())
     candidates = first_copies(rows, top + 1)
     blocks = max(1, -(-candidates.count() // block_rows))
     candidates = candidates.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
-    queries = rows.where(is_query).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return search_blocks(candidates, queries, top, "long", _postings(top), lowest=False)
+    asked = rows.where(is_query)
+    slices = max(1, -(-asked.count() // slice_rows))
+    queries = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return search_blocks(candidates, queries, top, "long", _postings(top), lowest=False,
+                         slices=slices)
 
 
 def top_embedding_products(embeddings: DataFrame, scale: int, every: int, top: int) -> DataFrame:

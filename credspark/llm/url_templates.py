@@ -2,8 +2,8 @@
 
 For every host the paths seen form a tree of segments. Digits and segments that take many
 rarely repeated values become wildcards, so thousands of article addresses share one template.
-Branches of a parent whose share of bad pages doesn't differ significantly from their siblings'
-are merged and pool their labels. A template is rejected when its smoothed share of bad pages
+At every level, branches whose share of bad pages doesn't differ significantly from their
+siblings' are merged and pool their labels. A template is rejected when its smoothed share of bad pages
 among the labelled ones is high enough. Everything is counting and joining of DataFrames; after
 the first count the tree has a row for each distinct path shape, not for each page.
 """
@@ -13,9 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from credspark.session import cut_lineage
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -54,74 +56,69 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def path_templates(urls: DataFrame, depth: int = 4, max_branches: int = 12,
+def path_templates(urls: DataFrame, depth: int = 6, max_branches: int = 12,
                    min_repeats: int = 20, similar_z: float = 2.0, prior: float = 0.1,
                    weight: float = 5.0) -> DataFrame:
     """Templates of ``urls`` (``host, path, bad``; bad is 1, 0 or null without a label).
 
     Returns a row for each host and path shape: ``host, shape, template, labelled, bad_share``.
-    A segment is variable when its parent has more than ``max_branches`` values for it that
-    repeat fewer than ``min_repeats`` times on average. Branches within ``similar_z`` standard
-    errors of their siblings' pooled share merge with them. ``bad_share`` is smoothed towards
-    the host's share, and that towards ``prior``, as if by ``weight`` labelled pages. Segments
-    beyond ``depth`` don't count.
+    The tree is walked from the host down. A segment is variable, ``*``, when its parent has more
+    than ``max_branches`` values for it that repeat fewer than ``min_repeats`` times on average.
+    Other branches merge, as ``+``, when their share of bad pages is within ``similar_z`` standard
+    errors of all siblings'; so do those without labels. What follows merged branches is compared
+    as one. ``bad_share`` is smoothed towards the host's share, and that towards ``prior``, as if
+    by ``weight`` labelled pages.
     """
     tree = (urls.withColumn("shape", path_shape(F.col("path"), depth))
             .groupBy("host", "shape")
             .agg(F.count("*").alias("n"), F.count("bad").alias("labelled"),
                  F.coalesce(F.sum("bad"), F.lit(0)).alias("n_bad"))
             .withColumn("template", F.col("shape")))
+    sums = [F.sum(name).alias(name) for name in ("n", "labelled", "n_bad")]
     for level in range(1, depth + 1):
-        child = F.get("template", F.lit(level - 1))
-        parent = F.slice("template", 1, level - 1)
-        values = (tree.where(child.isNotNull()).groupBy("host", parent.alias("parent"),
-                                                        child.alias("child"))
-                  .agg(F.sum("n").alias("n"))
-                  .groupBy("host", "parent")
-                  .agg(F.count("*").alias("branches"), F.sum("n").alias("n")))
-        variable = values.where((F.col("branches") > max_branches)
-                                & (F.col("n") < F.col("branches") * min_repeats))
-        variable = variable.select("host", "parent", F.lit(True).alias("variable"))
-        tree = (tree.withColumn("parent", parent).join(variable, ["host", "parent"], "left")
-                .withColumn("template", F.when(
-                    F.col("variable") & child.isNotNull(),
-                    F.concat("parent", F.array(F.lit("*")),
-                             F.slice("template", F.lit(level + 1), F.lit(depth))))
-                    .otherwise(F.col("template")))
-                .drop("parent", "variable"))
-
-    parent = F.slice("template", F.lit(1), F.greatest(F.size("template") - 1, F.lit(0)))
-    branches = (tree.groupBy("host", "template")
-                .agg(F.sum("labelled").alias("labelled"), F.sum("n_bad").alias("n_bad"))
-                .withColumn("parent", parent))
-    siblings, host = Window.partitionBy("host", "parent"), Window.partitionBy("host")
-    pooled = F.sum("n_bad").over(siblings) / F.greatest(F.sum("labelled").over(siblings), F.lit(1))
-    error = F.sqrt(pooled * (1 - pooled) / F.greatest("labelled", F.lit(1)))
-    share = F.col("n_bad") / F.greatest("labelled", F.lit(1))
-    alike = (F.col("labelled") == 0) | (F.abs(share - pooled) <= similar_z * error)
-    merged = Window.partitionBy("host", "parent", "alike")
-    host_share = ((F.sum("n_bad").over(host) + prior * weight)
-                  / (F.sum("labelled").over(host) + weight))
-    judged = (branches.withColumn("host_share", host_share).withColumn("alike", alike)
-              .withColumn("all", F.when(F.col("alike"), F.sum("labelled").over(merged))
-                          .otherwise(F.col("labelled")))
-              .withColumn("all_bad", F.when(F.col("alike"), F.sum("n_bad").over(merged))
-                          .otherwise(F.col("n_bad"))))
-    return (tree.select("host", "shape", "template")
-            .join(judged.select(
-                "host", "template", F.col("all").alias("labelled"),
-                ((F.col("all_bad") + F.col("host_share") * weight) / (F.col("all") + weight))
-                .alias("bad_share")), ["host", "template"]))
+        # Each level reads the tree three times, so it is kept; it has a row for each path shape.
+        tree = cut_lineage(tree.withColumn("parent", F.slice("template", 1, level - 1))
+                           .withColumn("child", F.get("template", F.lit(level - 1))))
+        nodes = tree.where("child is not null").groupBy("host", "parent", "child").agg(*sums)
+        all_of = nodes.groupBy("host", "parent").agg(
+            F.count("*").alias("branches"), F.sum("n").alias("all_n"),
+            (F.sum("n_bad") / F.greatest(F.sum("labelled"), F.lit(1))).alias("pooled"))
+        variable = ((F.col("branches") > max_branches)
+                    & (F.col("all_n") < F.col("branches") * min_repeats))
+        known = F.greatest("labelled", F.lit(1))
+        error = F.sqrt(F.col("pooled") * (1 - F.col("pooled")) / known)
+        alike = (F.col("labelled") == 0) | (
+            F.abs(F.col("n_bad") / known - F.col("pooled")) <= similar_z * error)
+        names = nodes.join(all_of, ["host", "parent"]).select(
+            "host", "parent", "child", F.when(variable, "*").when(
+                alike & (F.col("branches") > 1), "+").otherwise(F.col("child")).alias("name"))
+        tree = tree.join(names, ["host", "parent", "child"], "left").withColumn(
+            "template", F.when(F.col("child").isNull(), F.col("template")).otherwise(
+                F.concat("parent", F.array("name"),
+                         F.slice("template", F.lit(level + 1), F.lit(depth)))))
+        tree = tree.drop("parent", "child", "name")
+
+    tree = cut_lineage(tree)
+    judged = tree.groupBy("host", "template").agg(*sums)
+    hosts = tree.groupBy("host").agg(
+        ((F.sum("n_bad") + prior * weight) / (F.sum("labelled") + weight)).alias("host_share"))
+    share = (F.col("n_bad") + F.col("host_share") * weight) / (F.col("labelled") + weight)
+    return tree.select("host", "shape", "template").join(
+        judged.join(hosts, "host").select("host", "template", "labelled", share.alias("bad_share")),
+        ["host", "template"])
 
 
 def path_shape(path: Column, depth: int) -> Column:
-    """The first segments of a path with every run of digits as ``#``."""
-    segments = F.split(F.regexp_replace(path, "[0-9]+", "#"), "/")
-    return F.slice(F.filter(segments, lambda s: s != ""), 1, depth)
+    """The segments of a path with every run of digits as ``#``. From the ``depth``-th on they
+    count as one, so that all of them matter and none makes the tree deeper."""
+    segments = F.filter(F.split(F.regexp_replace(path, "[0-9]+", "#"), "/"), lambda s: s != "")
+    rest = F.array_join(F.slice(segments, F.lit(depth), F.greatest(F.size(segments), F.lit(1))), "/")
+    return F.when(F.size(segments) <= depth, segments).otherwise(
+        F.concat(F.slice(segments, 1, depth - 1), F.array(rest)))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_bad_share: float = 0.8,
-               depth: int = 4) -> DataFrame:
+               depth: int = 6) -> DataFrame:
     """Allow or block every page's url.
 
     Returns ``page_id, host, path, rule, verdict, template, bad_share``. Urls that a rule

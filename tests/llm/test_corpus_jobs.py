@@ -18,7 +18,7 @@ from credspark.llm.packing import pack_documents, packing_plan, sequences
 from credspark.llm.shingle_join import similar_documents
 from credspark.llm.term_search import top_products
 from credspark.llm.toxicity import fit_toxicity, score_toxicity
-from credspark.llm.url_templates import judge_urls
+from credspark.llm.url_templates import Rule, judge_urls, path_templates
 from credspark.llm.warc import archive_pages, archived_pages, register
 from credspark.session import table_path
 
@@ -92,6 +92,17 @@ def test_shared_lines_go_and_come_back_with_removed_documents(spark, texts):
         fewer, 10)
 
 
+def test_filters_grow_with_the_number_of_shared_lines(spark):
+    index = LineIndex.empty(frame(spark, {0: ""}), min_docs=2, shards=1)
+    for first, lines in ((0, 20), (10, 3000)):
+        own = {first + i: "\n".join(f"line {first} {n}" for n in range(lines)) for i in range(2)}
+        index = index.add(frame(spark, own | {first + 5: f"only once {first}"}))
+    stored = CuckooFilter.from_bytes(index.filters.first()["filter"])
+    assert len(stored.spare) < 10
+    left = index.drop_lines(frame(spark, {1: "line 0 7\nnew\nline 10 2999\nonly once 10"})).first()
+    assert left["text"] == "new\nonly once 10"
+
+
 def test_cuckoo_filter_keeps_members_and_forgets_deleted_keys():
     keys = np.random.default_rng(0).integers(0, 256, (3000, 16), dtype=np.uint8)
     own = CuckooFilter.sized(1000)  # too small on purpose
@@ -134,7 +145,7 @@ def test_inner_products_are_exact_with_ties(spark):
     own[40:60] = own[0]
     rows = [(i, v.tolist()) for i, v in enumerate(own)] + [(100, None), (101, [1, None])]
     found = top_products(spark.createDataFrame(rows, "id long, vector array<long>"),
-                         F.col("id") % 10 == 0, 5, block_rows=16).collect()
+                         F.col("id") % 10 == 0, 5, block_rows=16, slice_rows=2).collect()
     got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found}
     for q in range(0, 90, 10):
         best = sorted((-int(own[q] @ own[i]), i) for i in range(90) if i != q)[:5]
@@ -223,3 +234,36 @@ def test_urls_follow_the_longest_rule_and_learned_templates(spark):
     assert [(r["verdict"], r["rule"]) for r in rows[:-2]] == [*urls.values(), *shop.values()]
     assert (rows[-2]["verdict"], rows[-2]["rule"]) == ("block", None)  # like the rest of its host
     assert (rows[-1]["host"], rows[-1]["path"], rows[-1]["verdict"]) == ("", "", "allow")
+
+
+def test_a_learned_template_blocks_its_pages_and_no_siblings(spark):
+    rules = [Rule("block", "shop.com/item/1"), Rule("allow", "shop.com/news/1"),
+             Rule("block", "shop.com/a/b/c/d/e/f/bad"), Rule("allow", "shop.com/a/b/c/d/e/f/good")]
+    paths = [f"{kind}/{i}" for kind in ("item", "news") for i in range(200)]
+    paths += [f"a/b/c/d/e/f/{kind}/{i}" for kind in ("bad", "good") for i in range(50)]
+    pages = spark.createDataFrame([(i, f"http://shop.com/{p}") for i, p in enumerate(paths)],
+                                  "page_id long, url string")
+    rows = judge_urls(pages, rules).collect()
+    assert {(r["path"].split("/")[1], r["verdict"]) for r in rows if r["rule"] is None} == {
+        ("item", "block"), ("news", "allow")}
+    deep = {r["path"]: r["template"] for r in rows if "/f/" in r["path"]}
+    assert len(set(deep.values())) == 2  # what differs late in a path still counts
+
+
+def test_branches_that_are_alike_share_their_labels(spark):
+    # Made-up sections: in three of them one page in ten is labelled, and nearly all are bad.
+    urls = [("s.com", f"/{section}/page/{i}", None if i % 10 else int(section != "fine"))
+            for section in ("one", "two", "three", "fine") for i in range(100)]
+    urls += [("s.com", f"/new/page/{i}", None) for i in range(100)]
+    found = path_templates(spark.createDataFrame(urls, "host string, path string, bad int"))
+    shares = {r["shape"][0]: (r["template"], r["labelled"], r["bad_share"]) for r in found.collect()}
+    assert shares["one"] == shares["two"] == shares["three"] == shares["new"]
+    assert shares["one"][1] == 30 and shares["one"][2] > 0.9
+    assert shares["fine"][2] < 0.5
+
+
+def test_many_separate_sources_are_mixed_apart():
+    patterns = [((f"s{i}",), 10 + i) for i in range(5000)] + [(("s1", "s2"), 50)]
+    quotas = {f"s{i}": 20.0 for i in range(5000)}
+    taken = least_cost_flow(patterns, quotas, 3)
+    assert taken[0] == 20 and taken[4999] == 20 and taken[1] + taken[2] + taken[5000] == 40
