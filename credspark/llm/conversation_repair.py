@@ -336,19 +336,22 @@ def repair_report(turns: DataFrame, conv_ids: DataFrame, piece_turns: int = 4096
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
     text = F.when(F.size("turns") > 0, F.array_join(lines, "\n"))
-    pieces = repair_conversations(turns, piece_turns).select("*", text.alias("text")).drop("turns")
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    # A conversation in one piece is digested where it is; only pieces of others must meet.
+    pieces = (repair_conversations(turns, piece_turns).withColumn("text", text).drop("turns")
+              .withColumn("digest", F.when(~F.col("cut"), digest))
+              .withColumn("text", F.when(F.col("cut"), F.col("text"))))
     sums = ["numbers", "blank", "duplicate", "truncated", "illegal", "cost"]
 
     def joined(name: str, between: str) -> Column:
         parts = F.array_sort(F.collect_list(F.struct("part", "chunk", F.col(name).alias("own"))))
         return F.array_join(F.transform(parts, lambda part: part["own"]), between).alias(name)
 
-    several = pieces.where("cut").groupBy("conv_id").agg(
+    whole = pieces.groupBy(F.col("conv_id").alias("_id")).agg(
         F.min("lowest").alias("lowest"), F.max("highest").alias("highest"),
-        *[F.sum(name).alias(name) for name in sums], joined("audit", ""), joined("text", "\n"))
-    whole = pieces.where("not cut").select(several.columns).unionByName(several).select(
-        F.col("conv_id").alias("_id"), "lowest", "highest", *sums, "audit",
-        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("repaired_sha256"))
+        *[F.sum(name).alias(name) for name in sums], joined("audit", ""), joined("text", "\n"),
+        F.max("digest").alias("digest")).withColumn(
+            "repaired_sha256", F.coalesce("digest", digest))
     ids = conv_ids.select("conv_id").distinct()
     found = ids.join(whole, ids["conv_id"].eqNullSafe(whole["_id"]), "left")
     return found.select(
