@@ -41,7 +41,7 @@ from credspark.operators.profiling import (
 )
 from credspark.operators.screening import (
     auto_bin as auto_bin_of,
-    iv_from_woe,
+    feature_iv as iv_of,
     quantile_buckets,
     rate_breakpoints as breakpoints_of,
     woe_extremes as extremes_of,
@@ -235,7 +235,7 @@ def woe_table(spark: SparkSession, folder: str) -> DataFrame:
 def feature_iv(spark: SparkSession, folder: str) -> DataFrame:
     """Information value and rating of each model feature."""
     mt = stored_model_table(spark, folder)
-    iv = iv_from_woe(woe_of(mt, R.MODEL_FEATURES, _event(mt)))
+    iv = iv_of(woe_of(mt, R.MODEL_FEATURES, _event(mt)), R.MODEL_FEATURES)
     return iv.select("feature", "iv", "rating")
 
 
