@@ -305,23 +305,37 @@ def weighted_betweenness(nodes: Sequence[str], edges: Sequence[tuple[str, str, f
 # Score-based structure search
 # ---------------------------------------------------------------------------
 
-def family_log_likelihoods(df: DataFrame, families: Sequence[tuple[str, tuple[str, ...]]],
-                           weight: str | None = None) -> dict:
-    """Sum over (x, parent states) of n ln(n / n_parents) for each family, in one job."""
-    if not families:
+def count_sums(df: DataFrame, sets: Sequence[tuple[str, ...]], weight: str | None = None) -> dict:
+    """The sum of n ln n over the joint states of each set of columns, in one job."""
+    if not sets:
         return {}
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    entries = []
-    for i, (child, parents) in enumerate(families):
-        pa = F.concat_ws("\u0001", *[_state(p) for p in parents]) if parents else F.lit("")
-        entries.append(F.struct(F.lit(i).alias("fid"), pa.alias("pa"), _state(child).alias("x")))
-    counts = (df.select(F.explode(F.array(*entries)).alias("e"), w.alias("_w"))
-              .groupBy(F.col("e.fid").alias("fid"), F.col("e.pa").alias("pa"), F.col("e.x").alias("x"))
-              .agg(F.sum("_w").alias("n")))
-    npa = F.sum("n").over(Window.partitionBy("fid", "pa"))
-    ll = (counts.select("fid", (F.col("n") * F.log(F.col("n") / npa)).alias("t"))
-          .groupBy("fid").agg(F.sum("t").alias("ll")))
-    return {families[r["fid"]]: r["ll"] for r in ll.collect()}
+    columns = sorted({c for s in sets for c in s})
+    place = {c: i + 2 for i, c in enumerate(columns)}
+    width = max(map(len, sets))
+    # Shorter sets are filled up with the empty first entry of the states.
+    index = F.array(*[F.struct(F.lit(i).alias("id"), *[
+        F.lit(place[s[k]] if k < len(s) else 1).alias(f"c{k}") for k in range(width)])
+        for i, s in enumerate(sets)])
+    states = F.array(F.lit(""), *[_state(c) for c in columns])
+    keys = [F.element_at("_s", F.col(f"e.c{k}")).alias(f"s{k}") for k in range(width)]
+    counts = (df.select(states.alias("_s"), F.explode(index).alias("e"), w.alias("_w"))
+              .groupBy(F.col("e.id").alias("id"), *keys).agg(F.sum("_w").alias("n")))
+    total = counts.groupBy("id").agg(F.sum(F.col("n") * F.log("n")).alias("total"))
+    return {sets[r["id"]]: r["total"] or 0.0 for r in total.collect()}
+
+
+def family_log_likelihoods(df: DataFrame, families: Sequence[tuple[str, tuple[str, ...]]],
+                           weight: str | None = None, sums: dict | None = None) -> dict:
+    """Sum over (x, parent states) of n ln(n / n_parents) for each family, in one job.
+
+    It is the count sum of child and parents less that of the parents, so a pair of columns is
+    counted once for both directions. ``sums`` keeps the count sums for later calls.
+    """
+    sums = {} if sums is None else sums
+    parts = {f: (tuple(sorted({f[0], *f[1]})), tuple(sorted(f[1]))) for f in families}
+    sums.update(count_sums(df, sorted({s for both in parts.values() for s in both} - set(sums)), weight))
+    return {f: sums.get(both, 0.0) - sums.get(given, 0.0) for f, (both, given) in parts.items()}
 
 
 def hill_climb(df: DataFrame, nodes: Sequence[str], cardinality: dict[str, int], n_rows: float,
@@ -335,6 +349,7 @@ def hill_climb(df: DataFrame, nodes: Sequence[str], cardinality: dict[str, int],
     """
     penalty = 0.5 * math.log(max(n_rows, 1.0))
     cache: dict = {}
+    sums: dict = {}
     parents = {n: set() for n in nodes}
     forbidden_parent = set(no_children)
     tabu: list = []
@@ -381,7 +396,7 @@ def hill_climb(df: DataFrame, nodes: Sequence[str], cardinality: dict[str, int],
                       and v not in parents[u] and not reaches(v, u)):
                     moves.append(("add", u, v, [fam(v, parents[v] | {u})], [fam(v, parents[v])]))
         need = sorted({f for m in moves for f in m[3] + m[4] if f not in cache})
-        cache.update(family_log_likelihoods(df, need, weight))
+        cache.update(family_log_likelihoods(df, need, weight, sums))
         best, best_gain = None, None
         for kind, u, v, new, old in sorted(moves, key=lambda m: (m[0], m[1], m[2])):
             if (kind, u, v) in tabu:

@@ -30,6 +30,11 @@ SCORE_COLUMNS = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
 NOT_EMPLOYED_TYPES = ["Pensioner", "Unemployed"]
 # Largest crowded-cell table of the neighbour search that is broadcast to the join.
 HOT_CELL_BROADCAST_ROWS = 200_000
+# Quantiles at which each coordinate of the donors is cut into boxes: closer together towards
+# both ends, where the neighbours of outliers lie.
+BOX_QUANTILES = [0.001, 0.01, 0.1, 0.5, 0.9, 0.99, 0.999]
+# Receivers that would need grid cells over 2 to this power times the usual width search boxes.
+WIDEST_LEVEL = 2
 
 
 def labelled(df: DataFrame, target: str = "TARGET") -> DataFrame:
@@ -147,6 +152,58 @@ def _grid_axes(z: DataFrame, dims: Sequence[str], score_columns: Sequence[str],
     return out
 
 
+def donor_boxes(donors: DataFrame, own: Sequence[int | None], n_dims: int) -> tuple[DataFrame, DataFrame]:
+    """Donors ``(ci, dv, ...)`` with their ``box``, and the boxes ``(ci, box, n, lo, hi)``.
+
+    A box holds donors of one score that lie between the same quantiles on every coordinate and
+    lack the same ones; ``lo`` and ``hi`` are its bounds. ``own[ci]`` is the score's own place
+    among the coordinates, which no receiver has. There are at most 9 ** (n_dims - 1) boxes a
+    score, however many donors there are.
+    """
+    edges = donors.agg(*[F.percentile_approx(F.col("dv")[j], BOX_QUANTILES, 10000).alias(str(j))
+                         for j in range(n_dims)]).first()
+    box = F.lit(0).cast("long")
+    for j in range(n_dims):
+        x, part = F.col("dv")[j], F.lit(1)
+        for edge in sorted(set(edges[j] or [])):
+            part = part + (x > edge).cast("int")
+        skipped = x.isNull() | F.col("ci").isin([ci for ci, place in enumerate(own) if place == j])
+        box = box * (len(BOX_QUANTILES) + 2) + F.when(skipped, 0).otherwise(part)
+    placed = donors.withColumn("box", box)
+    return placed, placed.groupBy("ci", "box").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.min(F.col("dv")[j]) for j in range(n_dims)]).alias("lo"),
+        F.array(*[F.max(F.col("dv")[j]) for j in range(n_dims)]).alias("hi"))
+
+
+def boxes_in_reach(receivers: DataFrame, boxes: DataFrame, k: int, n_dims: int) -> DataFrame:
+    """Receivers ``(ci, rid, rv, ...)`` beside each ``box`` that can hold one of their ``k`` nearest
+    donors, with its count ``n``.
+
+    Boxes taken by their farthest corner until they hold ``k`` donors bound the k-th distance;
+    a box whose nearest point is beyond that is out of reach.
+    """
+    shared, nearest, farthest = F.lit(0), F.lit(0.0), F.lit(0.0)
+    for j in range(n_dims):
+        r, lo, hi = F.col("rv")[j], F.col("lo")[j], F.col("hi")[j]
+        both = r.isNotNull() & lo.isNotNull()
+        shared = shared + both.cast("int")
+        nearest = nearest + F.when(both, F.pow(F.greatest(lo - r, r - hi, F.lit(0.0)), 2)).otherwise(0.0)
+        farthest = farthest + F.when(both, F.pow(F.greatest(hi - r, r - lo), 2)).otherwise(0.0)
+    one = Window.partitionBy("ci", "rid")
+    nearer = one.orderBy("_farthest", "box").rowsBetween(Window.unboundedPreceding, 0)
+    # Dealt by receiver first, so that neither window moves the many pairs again.
+    return (receivers.repartition("ci", "rid").join(F.broadcast(boxes), "ci")
+            .withColumn("_shared", shared).where("_shared > 0")
+            .select(*receivers.columns, "box", "n", (nearest / F.col("_shared")).alias("_nearest"),
+                    (farthest / F.col("_shared")).alias("_farthest"))
+            .withColumn("_held", F.sum("n").over(nearer))
+            .withColumn("_reach", F.min(F.when(F.col("_held") >= k, F.col("_farthest"))).over(one))
+            # The margin covers rounding; it can only let in a box too many.
+            .where(F.col("_reach").isNull() | (F.col("_nearest") <= F.col("_reach") * (1 + 1e-9)))
+            .drop("_nearest", "_farthest", "_held", "_reach"))
+
+
 def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] = SCORE_COLUMNS,
                search_columns: Sequence[str] = SEARCH_COLUMNS, n_axes: int = 3,
                pilot: int = 256, cell_rows: int = 4096) -> DataFrame:
@@ -170,9 +227,12 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
     Pass 1 probes a width set from a pilot of hashed receivers searched exactly. A receiver whose k-th candidate is within ``B w^2`` is
     settled. Any other receiver with k candidates knows its true k-th distance is at most
     its k-th candidate's, so pass 2 probes it at the first width w' (w doubled) with
-    ``B w'^2`` above that distance, which must contain all its true neighbours; receivers
-    with fewer than k candidates probe a width spanning the data. Both passes are joins on
-    (score, pattern, cell), so pairs are only formed between nearby rows.
+    ``B w'^2`` above that distance, which must contain all its true neighbours. Both passes
+    are joins on (score, pattern, cell), so pairs are only formed between nearby rows.
+
+    Outliers would need cells as wide as the data. They, and receivers with fewer than k
+    candidates, are compared with the bounds of donor boxes instead, and then only with the
+    donors of boxes that can hold a neighbour.
 
     Returns ``(SK_ID_CURR, <score columns>)`` for every applicant.
     """
@@ -225,7 +285,6 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
     neighbour_arrays = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
 
     w0 = {ci: w_min for ci in range(len(score_columns))}
-    final_level = 0
 
     def base_width():
         return F.element_at(F.array(*[F.lit(float(w0[ci])) for ci in sorted(w0)]), F.col("ci") + 1)
@@ -237,6 +296,20 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
         return F.array(*[F.when(mask_col.bitwiseAND(1 << i) != 0, cells[i]).otherwise(F.lit(0))
                          for i in range(n_axes)])
 
+    def closest(pairs: DataFrame) -> DataFrame:
+        """The k nearest donors of each receiver among pairs, summed up."""
+        diffs = [F.when(F.col("rv")[j].isNotNull() & F.col("dv")[j].isNotNull(),
+                        F.pow(F.col("rv")[j] - F.col("dv")[j], 2)) for j in range(n_dims)]
+        shared = sum(F.when(d.isNotNull(), 1).otherwise(0) for d in diffs)
+        sumsq = sum(F.coalesce(d, F.lit(0.0)) for d in diffs)
+        cand = (pairs.select("ci", "lvl", "rid", "did", "dval", shared.alias("s"), sumsq.alias("ss"))
+                .where(F.col("s") > 0)
+                .withColumn("d2", F.lit(float(n_dims)) / F.col("s") * F.col("ss")))
+        top = (cand.withColumn("rk", F.row_number().over(Window.partitionBy("ci", "rid").orderBy("d2", "did")))
+               .where(F.col("rk") <= k))
+        return top.groupBy("ci", "rid", "lvl").agg(F.count(F.lit(1)).alias("m"), F.max("d2").alias("kth"),
+                                                   F.avg("dval").alias("fill"))
+
     def search(recv_levels: DataFrame, levels: list[int]) -> DataFrame:
         """Top-k candidates of receivers, each probing at its own level."""
         d_idx = (donors.withColumn("lvl", F.explode(F.array(*[F.lit(x) for x in levels])))
@@ -279,17 +352,7 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
         parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")),
                     spark.sparkContext.defaultParallelism)
         pairs = probe.repartition(parts, *keys).join(d_idx.repartition(parts, *keys), on=keys, how="inner")
-        diffs = [F.when(F.col("rv")[j].isNotNull() & F.col("dv")[j].isNotNull(),
-                        F.pow(F.col("rv")[j] - F.col("dv")[j], 2)) for j in range(n_dims)]
-        shared = sum(F.when(d.isNotNull(), 1).otherwise(0) for d in diffs)
-        sumsq = sum(F.coalesce(d, F.lit(0.0)) for d in diffs)
-        cand = (pairs.select("ci", "lvl", "rid", "did", "dval", shared.alias("s"), sumsq.alias("ss"))
-                .where(F.col("s") > 0)
-                .withColumn("d2", F.lit(float(n_dims)) / F.col("s") * F.col("ss")))
-        top = (cand.withColumn("rk", F.row_number().over(Window.partitionBy("ci", "rid").orderBy("d2", "did")))
-               .where(F.col("rk") <= k))
-        return top.groupBy("ci", "rid", "lvl").agg(F.count(F.lit(1)).alias("m"), F.max("d2").alias("kth"),
-                                                   F.avg("dval").alias("fill"))
+        return closest(pairs)
 
     # Pilot: about `pilot` receivers per score, chosen by key hash, searched at a width
     # whose probed block would hold about 20 k donors if donors spread evenly over +-2
@@ -311,22 +374,31 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
     for r in kth_rows:
         if r["q"] is not None and r["q"] > 0:
             w0[r["ci"]] = max(w_min, math.sqrt(r["q"] / bound))
-    final_level = max(0, math.ceil(math.log2(span / min(w0.values())))) + 1 if span > 0 else 0
 
     first = cut_lineage(search(receivers.withColumn("lvl", F.lit(0)), [0]))
     ok = (F.col("m") >= k) & (F.col("kth") <= F.lit(bound) * base_width() * base_width())
     settled = first.where(ok).select("ci", "rid", "fill")
     # Level whose bound B (w0 2^L)^2 covers the k-th candidate distance found so far.
     need = F.ceil(F.log2(F.sqrt(F.col("kth") / F.lit(bound)) / base_width()))
-    # Receivers without k candidates (or with none at all) probe a width spanning the data.
-    level = F.when(F.col("m") >= k, F.least(F.greatest(need, F.lit(1)), F.lit(final_level))) \
-             .otherwise(F.lit(final_level)).cast("int")
+    level = F.when(F.col("m") >= k, F.greatest(need, F.lit(1))).cast("int")
     pending = receivers.join(first.select("ci", "rid", "m", "kth"), ["ci", "rid"], "left")
     todo = cut_lineage(pending.where(~F.coalesce(ok, F.lit(False)))
                        .withColumn("lvl", level).drop("m", "kth"))
-    levels = sorted(r["lvl"] for r in todo.select("lvl").distinct().collect())
-    if levels:
-        settled = settled.unionByName(search(todo, levels).select("ci", "rid", "fill"))
+    near = F.coalesce(F.col("lvl") <= WIDEST_LEVEL, F.lit(False))
+    settled = settled.unionByName(
+        search(todo.where(near), list(range(1, WIDEST_LEVEL + 1))).select("ci", "rid", "fill"))
+
+    own = [dims.index(c) if c in dims else None for c in score_columns]
+    placed, boxes = donor_boxes(donors, own, n_dims)
+    boxes = cut_lineage(boxes)
+    pieces = F.ceil(F.col("n") / cell_rows)  # full boxes are divided among tasks
+    probes = (boxes_in_reach(todo.where(~near), boxes, k, n_dims)
+              .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))))
+    held = (placed.join(F.broadcast(boxes.select("ci", "box", "n")), ["ci", "box"])
+            .withColumn("piece", F.pmod(F.xxhash64("did"), pieces))
+            .select("ci", "box", "piece", "did", "dv", "dval"))
+    settled = settled.unionByName(
+        closest(probes.join(held, ["ci", "box", "piece"])).select("ci", "rid", "fill"))
 
     wide = settled.groupBy("rid").pivot("ci", list(range(len(score_columns)))).agg(F.first("fill"))
     wide = wide.select(F.col("rid").alias(KEY),

@@ -8,6 +8,8 @@ Scored sets are stored once and reused by every threshold of a sweep.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,18 +66,40 @@ def _network_eval(name: str, train: DataFrame, cal: DataFrame, test: DataFrame,
     # A search may link nothing to the outcome, which then keeps its prior.
     cal_scores = NET.posterior(cal, cpts, edges, R.OUTCOME, pos, keep=["label"])
     iso, _ = CAL.fit_isotonic(cal_scores)
-    test_scores = store(NET.posterior(test, cpts, edges, R.OUTCOME, pos, keep=["label"]),
-                        f"scores_{name}")
-    calibrated = CAL.apply_isotonic(iso, test_scores, out="calibrated")
-    parts = []
-    for kind, scored, grid in (("calibrated", calibrated.withColumn("score", F.col("calibrated")),
-                                R.CALIBRATED_THRESHOLDS),
-                               ("raw", test_scores, R.RAW_THRESHOLDS)):
-        sweep = EV.threshold_sweep(scored, grid, places=None)
-        ece = EV.calibration_error(scored)
-        parts.append(sweep.crossJoin(ece).select(F.lit(name).alias("model"), F.lit(kind).alias("scores"),
-                                                 "*"))
-    return parts[0].unionByName(parts[1])
+    scores = NET.posterior(test, cpts, edges, R.OUTCOME, pos, keep=["label"])
+    scores = store(CAL.apply_isotonic(iso, scores, out="calibrated"), f"scores_{name}")
+    return network_report(scores.select("label", F.col("calibrated").alias("score")),
+                          R.CALIBRATED_THRESHOLDS).select(
+        F.lit(name).alias("model"), F.lit("calibrated").alias("scores"), "*").unionByName(
+        network_report(scores.select("label", "score"), R.RAW_THRESHOLDS).select(
+            F.lit(name).alias("model"), F.lit("raw").alias("scores"), "*"))
+
+
+def network_report(scored: DataFrame, thresholds: list[float],
+                   decline_at: float = R.DECLINE_THRESHOLD) -> DataFrame:
+    """Everything that tells how good ``(label, score)`` rows are: ``threshold, metric, value``.
+
+    Without a threshold: Brier score, calibration error, area under the ROC curve, and the
+    scores' range, mean, median and counts from three levels up. At ``decline_at``: the confusion
+    matrix, and precision, recall, F1 and support of each class and their means (``0_recall``,
+    ``macro_f1``). At each of ``thresholds``: the sweep's figures (``sweep_f1``).
+    """
+    def long(figures: DataFrame, threshold, prefix) -> DataFrame:
+        entries = F.array(*[F.struct(F.concat(prefix, F.lit(c)).alias("metric"),
+                                     F.col(c).cast("double").alias("value"))
+                            for c in figures.columns if c not in ("threshold", "row_name")])
+        return figures.select(threshold.cast("double").alias("threshold"), F.inline(entries))
+
+    nothing, at = F.lit(None), F.lit(decline_at)
+    confusion = EV.confusion_matrix(EV.classify(scored, decline_at))
+    parts = [long(f, nothing, F.lit("")) for f in (
+        EV.brier_score(scored), EV.calibration_error(scored), EV.roc_auc(scored),
+        EV.score_summary(scored))]
+    parts += [long(confusion, at, F.lit("")),
+              long(EV.classification_report(confusion), at, F.concat("row_name", F.lit("_"))),
+              long(EV.threshold_sweep(scored, thresholds, places=None), F.col("threshold"),
+                   F.lit("sweep_"))]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _prepared(model_table: DataFrame, seed: int = 42):
@@ -90,8 +114,8 @@ def _prepared(model_table: DataFrame, seed: int = 42):
 def expert_network_run(model_table: DataFrame, edges: list[tuple[str, str]]) -> DataFrame:
     """Expert network: split 20% test and 15% calibration, oversample defaulters in the
     training set, fit the tables (smoothing 0.01), calibrate on the calibration set with
-    an isotonic curve, and sweep thresholds on raw and calibrated test scores, with the
-    expected calibration error of each."""
+    an isotonic curve, and report on raw and calibrated test scores: ``model, scores,
+    threshold, metric, value`` (see :func:`network_report`)."""
     train, cal, test = _prepared(model_table)
     return _network_eval("expert", train, cal, test, edges, alpha=0.01)
 

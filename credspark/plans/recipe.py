@@ -109,6 +109,8 @@ ALPHAS = [0.01, 0.05, 0.1, 0.5, 1.0, 2.0, 5.0]
 # Decision thresholds swept for naive Bayes, calibrated networks and raw networks.
 NAIVE_BAYES_THRESHOLDS = [0.20, 0.25, 0.30, 0.35, 0.40, 0.45, 0.50, 0.55, 0.60]
 CALIBRATED_THRESHOLDS = [0.04, 0.06, 0.08, 0.10, 0.12, 0.14, 0.16, 0.18, 0.20]
+# Probability of default from which the network runs decline an applicant.
+DECLINE_THRESHOLD = 0.12
 RAW_THRESHOLDS = [0.10, 0.15, 0.20, 0.30, 0.35, 0.40, 0.45, 0.50, 0.55, 0.60]
 
 # Candidate outcome parents checked by forward selection, in order.

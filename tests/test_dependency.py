@@ -4,6 +4,7 @@ brute-force versions on rows built here."""
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -167,3 +168,20 @@ def test_joint_counts_match_direct_counting(spark):
             key = (i, st(vals[x]), st(vals[z]), st(t))
             want[key] = want.get(key, 0.0) + 1.0
     assert got == want
+
+
+def test_family_likelihoods_equal_counting_by_hand(spark):
+    rnd = random.Random(8)
+    rows = [(rnd.choice("ab"), rnd.choice(["x", "y", None]), rnd.choice("pq"), rnd.randrange(1, 4))
+            for _ in range(200)]
+    df = spark.createDataFrame(rows, "A string, B string, C string, w int")
+    families = [("A", ()), ("A", ("B",)), ("B", ("A",)), ("C", ("A", "B"))]
+    got = DP.family_log_likelihoods(df, families, "w")
+    for child, parents in families:
+        both, given = Counter(), Counter()
+        for row in rows:
+            state = tuple(row["ABC".index(p)] for p in parents)
+            both[row["ABC".index(child)], state] += row[3]
+            given[state] += row[3]
+        expected = sum(n * math.log(n / given[state]) for (_, state), n in both.items())
+        assert got[child, parents] == pytest.approx(expected)

@@ -2,11 +2,15 @@
 
 import math
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from credspark.operators import graph as G
-from credspark.operators.impute import knn_impute, median_impute_employment, mode_value
+from credspark.operators.impute import (SEARCH_COLUMNS, boxes_in_reach, donor_boxes, knn_impute,
+                                         median_impute_employment, mode_value)
 from credspark.operators.profiling import population_drift
 from credspark.operators.rollups import roll_rates
 from credspark.session import publish, published
@@ -129,3 +133,47 @@ def test_the_newest_published_table_is_found(spark):
     for n in (3, 5):
         publish(spark.range(n), "numbers")
     assert published(spark, "numbers").count() == 5
+
+
+def _crowd(n=1500):
+    """Made-up applicants: a crowd, one in 300 with an absurd income, scores missing at random."""
+    rnd = random.Random(5)
+    rows = []
+    for i in range(n):
+        odd_one = i % 300 == 7
+        rows.append({"SK_ID_CURR": i, "TARGET": None if i % 9 == 0 else i % 2,
+                     "EXT_SOURCE_1": rnd.random() if rnd.random() < 0.5 and not odd_one else None,
+                     "EXT_SOURCE_2": rnd.random() if rnd.random() < 0.9 else None,
+                     "EXT_SOURCE_3": rnd.random() if rnd.random() < 0.8 and not odd_one else None,
+                     "DAYS_BIRTH": -rnd.randrange(7000, 25000),
+                     "AMT_INCOME_TOTAL": 1.17e8 + i if odd_one else rnd.lognormvariate(12, 0.5),
+                     "AMT_CREDIT": rnd.lognormvariate(13, 0.7)})
+    return rows
+
+
+def test_knn_equals_brute_force_with_absurd_incomes(spark):
+    rows = _crowd()
+    table = np.array([[np.nan if r[c] is None else r[c] for c in SEARCH_COLUMNS] for r in rows])
+    known = np.array([r["TARGET"] is not None for r in rows])
+    z = (table - np.nanmean(table[known], axis=0)) / np.nanstd(table[known], axis=0, ddof=1)
+    got = {r["SK_ID_CURR"]: r for r in knn_impute(_app(spark, rows)).collect()}
+    for column in ("EXT_SOURCE_1", "EXT_SOURCE_3"):
+        at = SEARCH_COLUMNS.index(column)
+        donors = np.flatnonzero(known & ~np.isnan(table[:, at]))
+        for i in np.flatnonzero(np.isnan(table[:, at])):
+            gaps = (z[donors] - z[i]) ** 2
+            far = len(SEARCH_COLUMNS) / (~np.isnan(gaps)).sum(axis=1) * np.nansum(gaps, axis=1)
+            best = donors[np.lexsort((donors, far))[:5]]
+            assert got[i][column] == pytest.approx(table[best, at].mean()), (column, i)
+
+
+def test_an_outlier_meets_few_donors(spark):
+    rnd = random.Random(3)
+    donors = spark.createDataFrame(
+        [(0, i, [None, rnd.gauss(0, 1), rnd.gauss(0, 0.1)]) for i in range(20000)],
+        "ci int, did long, dv array<double>")
+    outliers = spark.createDataFrame([(0, 1, [None, 0.2, 70.0]), (0, 2, [None, -40.0, 0.0])],
+                                     "ci int, rid long, rv array<double>")
+    _, boxes = donor_boxes(donors, [0], 3)
+    met = boxes_in_reach(outliers, boxes, 5, 3).groupBy("rid").agg(F.sum("n").alias("n")).collect()
+    assert len(met) == 2 and all(5 <= r["n"] <= 400 for r in met), met
