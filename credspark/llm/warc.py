@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo,
                                     In, InputPartition, WriterCommitMessage)
 
+from credspark.llm.storage import open_folder
+
 SCHEMA = ("type string, record_id string, target_uri string, date string, refers_to string, "
           "payload_digest string, payload_length long, payload binary")
 #: Columns taken from a record's header, which a reader can check before its payload.
@@ -165,7 +167,7 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[InputPartition]:
-        where, folder = fs.FileSystem.from_uri(self.path)
+        where, folder = open_folder(self.path)
         found = where.get_file_info(fs.FileSelector(folder, recursive=True))
         lists = [f.path for f in found if f.base_name.endswith(LISTED)]
         listed = set()
@@ -184,7 +186,7 @@ class WarcReader(DataSourceReader):
         return [Archives(g) for g in groups]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        where, _ = fs.FileSystem.from_uri(self.path)
+        where, _ = open_folder(self.path)
         schema = pa.schema([(c.split()[0], {"string": pa.string(), "long": pa.int64(),
                                             "binary": pa.binary()}[c.split()[1]])
                             for c in SCHEMA.split(", ")])
@@ -213,7 +215,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.size = int(options.get("file_bytes", 256 << 20))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
-        where, folder = fs.FileSystem.from_uri(self.path)
+        where, folder = open_folder(self.path)
         where.create_dir(folder, recursive=True)
         date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         names, out, size = [], None, 0
@@ -235,7 +237,7 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(names)
 
     def commit(self, messages) -> None:
-        where, folder = fs.FileSystem.from_uri(self.path)
+        where, folder = open_folder(self.path)
         where.create_dir(folder, recursive=True)
         names = [n for m in messages if m for n in m.names]
         with where.open_output_stream(f"{folder}/{uuid.uuid4().hex}{LISTED}") as out:

@@ -16,12 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credspark.functions.quantiles import running_totals
+from credspark.llm.storage import open_folder
 from credspark.llm.tokens import tokenizer
 from credspark.session import store, table_path
 
@@ -180,7 +180,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = tokenizer(tokenizer_path)
         task, shard = TaskContext.get().partitionId(), 0
-        where, folder = fs.FileSystem.from_uri(path)
+        where, folder = open_folder(path)
         where.create_dir(folder, recursive=True)
         doc_ids, ids, size = [], [], 0
 
@@ -223,7 +223,7 @@ def read_tokens(shards: DataFrame, path: str, id_type: str = "long",
               + (", ids binary" if keep_ids else ""))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        where, folder = fs.FileSystem.from_uri(path)
+        where, folder = open_folder(path)
         for batch in batches:
             for row in batch.to_pylist():
                 with where.open_input_stream(f"{folder}/{row['file']}") as data:
