@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from credspark.session import store
 BLOCK_DOCS, BLOCK_MEMBERS = 1500, 1_000_000
 #: Share of a set by which the first prefixes are lengthened, in percent.
 FIRST_MATCHES = 5
+#: Rows that a task hands on at once.
+ROWS = 1 << 17
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
 
@@ -111,11 +114,29 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
              "signature long")
 
 
+def _known_shared(names: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of set name and member: which members several of these sets have, and which rows
+    tell the rest of the corpus about them, two for each such member."""
+    order = np.lexsort((names, members))
+    first = np.diff(members[order].view(np.int64), prepend=0) != 0
+    first[:1] = True
+    last = np.append(first[1:], True)[:len(first)]
+    shared, telling = np.empty(len(order), dtype=bool), np.zeros(len(order), dtype=bool)
+    shared[order] = ~(first & last)
+    telling[order] = (first | last) & ~(first & last)
+    return shared, telling
+
+
 def _promising(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Signatures of sets whose first prefix shares enough members with other sets' prefixes."""
+    """Signatures of sets whose first prefix shares enough members with other sets' prefixes.
+
+    A task counts the members that its own texts share and sends on two witnesses of each, so that
+    a phrase found everywhere costs two rows a batch, not one a document.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, seen = Shingles(words), set()
+        task = TaskContext.get().partitionId()
         for batch in batches:
             own, need, prefixes = [], [], []
             for text in batch.column(0).cast(pa.binary()).to_pylist():
@@ -127,21 +148,32 @@ def _promising(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 own.append(name)
                 # A partner may be smaller and have a shorter prefix.
                 need.append(first_matches(int(least_overlap(n, percent))))
-                prefixes.append(members[:n - least_overlap(n, percent) + first_matches(n)]
-                                .view(np.int64))
-            offsets = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, dtype=np.int64), *prefixes])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own, pa.int64()), pa.array(need, pa.int32()),
-                 pa.ListArray.from_arrays(offsets, flat)], ["signature", "need", "prefix"])
+                prefixes.append(members[:n - least_overlap(n, percent) + first_matches(n)])
+            if not own:
+                continue
+            sets = np.repeat(np.arange(len(own)), [len(p) for p in prefixes])
+            flat, names = np.concatenate(prefixes), np.array(own, dtype=np.int64)
+            shared, telling = _known_shared(names[sets], flat)
+            more = np.array(need) - np.bincount(sets[shared], minlength=len(own))
+            done = np.flatnonzero(more <= 0)  # rows under a key of their own keep these in
+            at = np.concatenate([done, sets[~shared], sets[telling]])
+            witness = np.arange(len(at)) >= len(at) - telling.sum()
+            out = pa.RecordBatch.from_arrays(
+                [pa.array(names[at]), pa.array(np.full(len(at), task, dtype=np.int32)),
+                 pa.array(more[at].astype(np.int32), mask=witness),
+                 pa.array(np.concatenate([names[done], flat[~shared].view(np.int64),
+                                          flat[telling].view(np.int64)]))],
+                ["signature", "task", "more", "member"])
+            for begin in range(0, len(at), ROWS):
+                yield out.slice(begin, ROWS)
 
     same = Window.partitionBy("member")
-    return (docs.select("text").mapInArrow(run, "signature long, need int, prefix array<long>")
-            .select("signature", "need", F.explode("prefix").alias("member"))
+    return (docs.select("text")
+            .mapInArrow(run, "signature long, task int, more int, member long")
             .withColumn("shared", F.min("signature").over(same) != F.max("signature").over(same))
-            .where("shared").groupBy("signature", "need")
-            .agg(F.count_distinct("member").alias("n")).where("n >= need")
-            .select("signature").distinct())
+            .where("more is not null and (shared or more <= 0)")
+            .groupBy("signature", "task", "more").agg(F.count("*").alias("n"))
+            .where("n >= more").select("signature").distinct())
 
 
 def _members(docs: DataFrame, words: int) -> DataFrame:
@@ -162,17 +194,22 @@ def _members(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
-    """``node, root``: sets that share one of the rarest members of both, however indirectly."""
-    same, own = Window.partitionBy("member"), Window.partitionBy("signature")
-    shared = (sets.select("signature", "n", F.explode("members").alias("member"))
-              .withColumn("sets", F.count("*").over(same)).where("sets > 1")
+    """``node, root``: sets that share one of the rarest members of both, however indirectly.
+
+    Members meet their counts in joins, whose crowded keys Spark splits.
+    """
+    every = sets.select("signature", "n", F.explode("members").alias("member"))
+    counts = every.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1")
+    own = Window.partitionBy("signature")
+    shared = (every.join(counts, "member")
               .withColumn("alone", F.col("n") - F.count("*").over(own))
               .withColumn("place", F.row_number().over(own.orderBy("sets", "member"))))
     # Members that no other set has come first in the order; what remains of the prefix counts.
     room = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("alone")
-    rare = shared.where(F.col("place") <= room).select("signature", "member")
-    return components(rare.select(F.col("signature").alias("a"),
-                                  F.min("signature").over(same).alias("b")))
+    rare = store(shared.where(F.col("place") <= room).select("signature", "member"),
+                 "rare_members", spread=False)
+    least = rare.groupBy("member").agg(F.min("signature").alias("b"))
+    return components(rare.join(least, "member").select(F.col("signature").alias("a"), "b"))
 
 
 def linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:

@@ -267,3 +267,17 @@ def test_many_separate_sources_are_mixed_apart():
     quotas = {f"s{i}": 20.0 for i in range(5000)}
     taken = least_cost_flow(patterns, quotas, 3)
     assert taken[0] == 20 and taken[4999] == 20 and taken[1] + taken[2] + taken[5000] == 40
+
+
+def test_near_copies_are_found_although_every_text_shares_a_phrase(spark):
+    """Made-up texts over many partitions: a phrase in all of them, and pairs that differ by a word."""
+    random = np.random.default_rng(11)
+    phrase = "this phrase stands at the end of every single page"
+    rows = {}
+    for i in range(0, 120, 2):
+        words = prose(random, 90).split()
+        rows[i] = f"{' '.join(words)} {phrase}"
+        words[40] = "changed"
+        rows[i + 1] = f"{' '.join(words)} {phrase}"
+    found = similar_documents(frame(spark, rows).repartition(13), 5, 80).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - k % 2 for k in rows}
