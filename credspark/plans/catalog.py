@@ -51,7 +51,7 @@ from credspark.plans import features as FE
 from credspark.plans import models as NJ
 from credspark.plans import recipe as R
 from credspark.plans import screens as SC
-from credspark.session import store
+from credspark.session import publish, store
 from credspark.sources.loan_tables import HISTORY_TABLES, read_tables, store_tables
 
 KEY = "SK_ID_CURR"
@@ -85,9 +85,8 @@ def stored_model_table(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def load_loan_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the seven raw loan files with declared schemas and store them as Parquet."""
-    from credspark.session import table_path
-    return store_tables(spark, folder, table_path(spark, "loan_tables"))
+    """Read the seven raw loan files with declared schemas and publish them as ``loans_<table>``."""
+    return store_tables(spark, folder)
 
 
 def union_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,19 +286,20 @@ def woe_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_screening_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All candidate screens as one stored table; diagnostics and interactions stored beside."""
+    """All candidate screens as one table, published as ``feature_screens``; diagnostics and
+    interactions are published beside it as ``raw_diagnostics`` and ``interaction_screen``."""
     t = tables(spark, folder)
     rows = SC.screening_rows(t)
-    store(describe_of(t["applicant"].where(F.col("TARGET").isNotNull()),
-                      numeric_columns(t["applicant"], [KEY, "TARGET"])), "raw_diagnostics")
+    publish(describe_of(t["applicant"].where(F.col("TARGET").isNotNull()),
+                        numeric_columns(t["applicant"], [KEY, "TARGET"])), "raw_diagnostics")
     pairs, _ = SC.run_interactions(rows)
-    store(pairs, "interaction_screen")
+    publish(pairs, "interaction_screen")
     parts = [SC.run_screen(rows, sec).select(F.lit(f"screen_{sec}").alias("section"), "*")
              for sec in SC.SECTIONS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return store(out, "feature_screens")
+    return publish(out, "feature_screens")
 
 
 def rate_breakpoints(spark: SparkSession, folder: str) -> DataFrame:

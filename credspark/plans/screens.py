@@ -12,6 +12,7 @@ from credspark.operators import rollups
 from credspark.operators.impute import median_impute_employment
 from credspark.operators.screening import candidate_states, interaction_screen, screen
 from credspark.plans.features import employment_years
+from credspark.session import store
 
 KEY = "SK_ID_CURR"
 EVENT = "TARGET"
@@ -53,12 +54,16 @@ def _candidates():
 
 def screening_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Labelled applicants (employment start imputed) with their instalment, bureau and
-    earlier-application summaries; nulls where an applicant has no history."""
+    earlier-application summaries; nulls where an applicant has no history.
+
+    The rows are stored, since every screen passes over them for its quartiles and again for its
+    counts, and would roll up the histories each time."""
     app = median_impute_employment(tables["applicant"]).where(F.col("TARGET").isNotNull())
     inst = rollups.installment_summary(tables["installment_payment"])
     bur = rollups.bureau_summary(tables["bureau_credit"])
     prior = rollups.prior_application_summary(tables["prior_application"])
-    return app.join(inst, KEY, "left").join(bur, KEY, "left").join(prior, KEY, "left")
+    joined = app.join(inst, KEY, "left").join(bur, KEY, "left").join(prior, KEY, "left")
+    return store(joined, "screening_rows")
 
 
 def run_screen(rows: DataFrame, section: str) -> DataFrame:

@@ -152,24 +152,15 @@ def import_files(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> dic
     return stored
 
 
-def store_tables(spark: SparkSession, folder: str, out_folder: str,
-                 fmt: str = "parquet") -> DataFrame:
-    """Read the seven raw loan files, normalise them and write each as Parquet.
+def store_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Read the seven raw loan files, normalise them and publish each under ``loans_<table>``.
 
     Returns one row per table with the number of rows and columns stored. Every row is
     kept, repeated rows included; labelled and unlabelled applicants stay in one table.
     """
-    rows = []
+    counts = []
     for name, df in read_tables(spark, folder, fmt=fmt).items():
-        target = f"{out_folder.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(target)
-        stored = spark.read.parquet(target)
-        rows.append(
-            stored.agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table"), "rows",
-                    F.lit(len(stored.columns)).cast("int").alias("columns"))
-        )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        stored = publish(df, f"loans_{name}")
+        counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), "rows", F.lit(len(df.columns)).cast("int").alias("columns")))
+    return reduce(DataFrame.unionByName, counts)
