@@ -18,8 +18,8 @@ def components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of the edges ``a, b``; the root is the least node reached.
 
     In turns, larger neighbours and then smaller ones are hung onto the least neighbour, until
-    every component is a star around its root. A node with very many edges costs a join, whose
-    large keys Spark splits, and never a group in memory.
+    every component is a star around its root. A node with very many edges costs one pass over
+    them, and never a group in memory.
     """
     now = store(edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                              F.least("a", "b").alias("b")).distinct(),

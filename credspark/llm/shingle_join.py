@@ -196,10 +196,12 @@ def _members(docs: DataFrame, words: int) -> DataFrame:
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
     """``node, root``: sets that share one of the rarest members of both, however indirectly.
 
-    Members meet their counts in joins, whose crowded keys Spark splits.
+    Members meet their counts in joins with stored tables, whose crowded keys Spark splits; it
+    would not split a join with an aggregation.
     """
     every = sets.select("signature", "n", F.explode("members").alias("member"))
-    counts = every.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1")
+    counts = store(every.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1"),
+                   "member_counts", spread=False)
     own = Window.partitionBy("signature")
     shared = (every.join(counts, "member")
               .withColumn("alone", F.col("n") - F.count("*").over(own))
@@ -208,7 +210,8 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     room = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("alone")
     rare = store(shared.where(F.col("place") <= room).select("signature", "member"),
                  "rare_members", spread=False)
-    least = rare.groupBy("member").agg(F.min("signature").alias("b"))
+    least = store(rare.groupBy("member").agg(F.min("signature").alias("b")), "least_sets",
+                  spread=False)
     return components(rare.join(least, "member").select(F.col("signature").alias("a"), "b"))
 
 
