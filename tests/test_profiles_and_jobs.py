@@ -77,17 +77,22 @@ def test_normal_quantiles_and_their_line(spark):
 # What each numeric candidate is, in plain Python; a quotient without a divisor is null.
 CANDIDATES = {
     "ratios": {"DebtToIncome": lambda r: r["AMT_CREDIT"] / r["AMT_INCOME_TOTAL"],
+               "AnnuityToIncome": lambda r: r["AMT_ANNUITY"] / r["AMT_INCOME_TOTAL"],
+               "LoanToValue": lambda r: r["AMT_CREDIT"] / r["AMT_GOODS_PRICE"],
                "IncomePerFamilyMember": lambda r: r["AMT_INCOME_TOTAL"] / r["CNT_FAM_MEMBERS"]},
     "demographics": {"Age": lambda r: -r["DAYS_BIRTH"]},
-    "installments": {"avg_days_late": lambda r: r["avg_days_late"]},
+    "installments": {c: lambda r, c=c: r[c] for c in
+                     ("avg_days_late", "avg_shortfall", "missed_payment_rate", "payment_trend")},
     "bureau": {"OverdueRatio": lambda r: r["overdue_cnt"] / r["total_credits"],
-               "CreditAgeYears": lambda r: r["avg_credit_age"]},
+               "CreditAgeYears": lambda r: r["avg_credit_age"],
+               "ClosedRatio": lambda r: r["closed_credits"] / r["total_credits"]},
     "prior_applications": {"ApprovalRate": lambda r: r["prior_approved"] / r["prior_total"]},
 }
 
 
-def test_screens_equal_information_value_of_quartiles(spark, sf0001):
-    stored = SC.screening_rows(read_tables(spark, sf0001))
+def test_screens_equal_information_value_of_quartiles(spark, sf001):
+    stored = SC.screening_rows(read_tables(spark, sf001))
+    compared = 0
     rows = stored.collect()
     bad = sum(r["TARGET"] for r in rows)
     for section, candidates in CANDIDATES.items():
@@ -108,6 +113,8 @@ def test_screens_equal_information_value_of_quartiles(spark, sf0001):
                 iv = sum((g / (len(rows) - bad) - d / bad)
                          * math.log((g / (len(rows) - bad)) / (d / bad)) for d, g in counts)
                 assert found[name]["iv"] == pytest.approx(iv, abs=2e-3), name
+                compared += 1
+    assert compared >= 8
 
 
 def test_edges_reach_the_threshold_and_lonely_features_stay(spark):
