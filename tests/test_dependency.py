@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 
 from credspark.operators import dependency as DP
+from credspark.plans import catalog
+from credspark.plans import recipe as R
 
 
 def _nmi(x, y):
@@ -185,3 +187,14 @@ def test_family_likelihoods_equal_counting_by_hand(spark):
             given[state] += row[3]
         expected = sum(n * math.log(n / given[state]) for (_, state), n in both.items())
         assert got[child, parents] == pytest.approx(expected)
+
+
+def test_suggested_edges_take_the_first_evidence_of_each_pair(spark, monkeypatch):
+    a, b, c, *others = R.MODEL_FEATURES
+    nmi = {a: 0.5, b: 0.3, c: 0.001} | dict.fromkeys(others, 0.0)
+    rank = {f: i + 1 for i, f in enumerate(R.MODEL_FEATURES)}
+    kept = {(f, g): nmi[f] for f in nmi for g in nmi if f != g} | {(a, b): 0.1}  # b explains a
+    monkeypatch.setattr(catalog, "_scores", lambda *_: (nmi, rank, kept))
+    monkeypatch.setattr(catalog, "_pairs", lambda *_: [(a, b, 0.4), (b, c, 0.01)])
+    assert [tuple(r) for r in catalog.suggest_edges(spark, "").collect()] == [
+        (b, R.OUTCOME, "target", 0.3), (a, b, "mediator", 0.4), (b, c, "tree", 0.01)]
