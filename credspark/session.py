@@ -77,14 +77,15 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as the newest version of a named table and return it. Later sessions with the
     same shared folder find it by :func:`published`; earlier versions stay."""
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(
-        f"{shared_dir(df.sparkSession)}/published/{name}")
+    # A folder of its own, so that a table without rows is stored too, with its columns.
+    df.write.parquet(f"{shared_dir(df.sparkSession)}/published/{name}/version={version}")
     return published(df.sparkSession, name, version)
 
 
 def published(spark: SparkSession, name: str, version: str | None = None) -> DataFrame:
     """A version of a named table, by default the newest."""
-    rows = spark.read.parquet(f"{shared_dir(spark)}/published/{name}")
+    folder = f"{shared_dir(spark)}/published/{name}"
     if version is None:
-        version = rows.agg(F.max("version")).first()[0]
-    return rows.where(F.col("version") == version).drop("version")
+        files = spark.read.parquet(folder).inputFiles()
+        version = max(file.rsplit("/version=", 1)[1].split("/")[0] for file in files)
+    return spark.read.parquet(f"{folder}/version={version}")

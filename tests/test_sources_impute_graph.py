@@ -135,6 +135,13 @@ def test_the_newest_published_table_is_found(spark):
     assert published(spark, "numbers").count() == 5
 
 
+def test_a_table_without_rows_is_published(spark):
+    for n in (0, 4, 0):
+        assert publish(spark.range(n), "findings").count() == n
+        newest = published(spark, "findings")
+        assert newest.columns == ["id"] and newest.count() == n
+
+
 def _crowd(n=1500):
     """Made-up applicants: a crowd, one in 300 with an absurd income, scores missing at random."""
     rnd = random.Random(5)
