@@ -4,21 +4,24 @@
 * :func:`median_impute_employment` - fill a missing employment start with a median.
 * :func:`mode_value` - the commonest value of a column, ties to the smallest.
 * :func:`knn_impute` - exact k-nearest-neighbour fill of missing scores in a space with
-  missing coordinates, pruned by a multi-level grid so candidate pairs stay local.
+  missing coordinates; regions of donors keep candidate pairs local.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from credspark.functions.quantiles import medians
 from credspark.functions.hashing import hash_unit
 from credspark.functions.scalars import EMPLOYED_SENTINEL, clip
+from credspark.operators.regions import Regions, fit_regions, squared_distances
 from credspark.session import cut_lineage
 
 KEY = "SK_ID_CURR"
@@ -28,13 +31,9 @@ SEARCH_COLUMNS = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "DAYS_BIRTH",
 SCORE_COLUMNS = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
 # Income types whose missing employment start is left missing.
 NOT_EMPLOYED_TYPES = ["Pensioner", "Unemployed"]
-# Largest crowded-cell table of the neighbour search that is broadcast to the join.
-HOT_CELL_BROADCAST_ROWS = 200_000
 # Quantiles at which each coordinate of the donors is cut into boxes: closer together towards
 # both ends, where the neighbours of outliers lie.
 BOX_QUANTILES = [0.001, 0.01, 0.1, 0.5, 0.9, 0.99, 0.999]
-# Receivers that would need grid cells over 2 to this power times the usual width search boxes.
-WIDEST_LEVEL = 2
 
 
 def labelled(df: DataFrame, target: str = "TARGET") -> DataFrame:
@@ -116,40 +115,35 @@ def mode_value(df: DataFrame, column: str, exclude: Sequence[str] = ()):
 # k-nearest-neighbour imputation
 # ---------------------------------------------------------------------------
 
-def _all(preds):
-    out = preds[0]
-    for p in preds[1:]:
-        out = out & p
-    return out
+def _points(column, dims: int) -> np.ndarray:
+    """An Arrow column of coordinate lists as a matrix, with NaN for missing ones."""
+    flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return flat.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(flat), dims)
 
 
-def _mask_subsets(mask: int, n_axes: int) -> list[int]:
-    bits = [b for b in range(n_axes) if mask >> b & 1]
-    out = []
-    for r in range(len(bits) + 1):
-        for combo in itertools.combinations(bits, r):
-            out.append(sum(1 << b for b in combo))
-    return out
+def _with(rows, **columns):
+    """Arrow rows with more columns."""
+    return type(rows).from_arrays([*rows.columns, *map(pa.array, columns.values())],
+                                  names=[*rows.schema.names, *columns])
 
 
-def _grid_axes(z: DataFrame, dims: Sequence[str], score_columns: Sequence[str],
-               n_axes: int) -> list[list[int]]:
-    """Per score column, the coordinates to grid on: the ones (other than the score itself)
-    with the widest spread of present values, judged by non-null share x interquartile range.
+def fit_donor_regions(donors: DataFrame, n_dims: int, region_rows: int) -> dict[int, dict[int, Regions]]:
+    """Regions of about ``region_rows`` donors ``(ci, did, dv, lacks)``, for each score and each set
+    of missing coordinates, the most frequent set first.
 
-    The choice only affects how much the grid prunes, never the result.
+    They are fitted on donors picked by a hash of their keys: 100,000, or one in 64 if that is more.
     """
-    q = z.agg(*[F.percentile_approx(F.col(f"z_{d}"), [0.25, 0.75], 1000).alias(f"q_{d}") for d in dims],
-              *[F.avg(F.col(f"z_{d}").isNotNull().cast("double")).alias(f"p_{d}") for d in dims]).first()
-    quality = {}
-    for d in dims:
-        iqr = (q[f"q_{d}"][1] - q[f"q_{d}"][0]) if q[f"q_{d}"] else 0.0
-        quality[d] = (q[f"p_{d}"] or 0.0) * (iqr or 0.0)
-    out = []
-    for c in score_columns:
-        ranked = sorted((d for d in dims if d != c), key=lambda d: (-quality[d], dims.index(d)))
-        out.append([dims.index(d) for d in ranked[:n_axes]])
-    return out
+    sizes = donors.groupBy("ci", "lacks").count().orderBy(F.desc("count"), "lacks").collect()
+    share = min(1.0, max(1 / 64, 100_000 / max(1, sum(r["count"] for r in sizes))))
+    picked = donors.where(hash_unit("knn-regions", F.col("did")) < share).select("ci", "lacks", "dv").toArrow()
+    ci, lacks, points = picked["ci"].to_numpy(), picked["lacks"].to_numpy(), _points(picked["dv"], n_dims)
+    found, first = {}, 0
+    for r in sizes:
+        own = points[(ci == r["ci"]) & (lacks == r["lacks"])]
+        regions = fit_regions(own, region_rows * share, first)
+        found.setdefault(r["ci"], {})[r["lacks"]] = regions
+        first = int(regions.region[-1]) + 1
+    return found
 
 
 def donor_boxes(donors: DataFrame, own: Sequence[int | None], n_dims: int) -> tuple[DataFrame, DataFrame]:
@@ -205,8 +199,8 @@ def boxes_in_reach(receivers: DataFrame, boxes: DataFrame, k: int, n_dims: int)
 
 
 def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] = SCORE_COLUMNS,
-               search_columns: Sequence[str] = SEARCH_COLUMNS, n_axes: int = 3,
-               pilot: int = 256, cell_rows: int = 4096) -> DataFrame:
+               search_columns: Sequence[str] = SEARCH_COLUMNS, region_rows: int = 2048,
+               most_regions: int = 512) -> DataFrame:
     """Fill each null score with the mean of its k nearest labelled donors, clipped to [0, 1].
 
     Space: the z-scores of ``search_columns`` (labelled mean and sample deviation). Between
@@ -216,23 +210,14 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
     fewer than k usable donors those are used; with none, the labelled mean of the score.
     Filled values are never donors.
 
-    Exact search without forming all receiver-donor pairs. Donors are indexed in a grid of
-    cell width w over ``n_axes`` coordinates, once per subset of those coordinates they
-    have; a receiver probes the 3^t neighbouring cells, for every donor pattern, on the t
-    grid coordinates both share. Since the receiver lacks the score being filled, s is at
-    most ``len(search) - 1``, so a donor whose distance is at most ``B w^2`` (B =
-    len(search) / (len(search) - 1)) differs by at most w on every shared grid coordinate
-    and lies in the probed block.
-
-    Pass 1 probes a width set from a pilot of hashed receivers searched exactly. A receiver whose k-th candidate is within ``B w^2`` is
-    settled. Any other receiver with k candidates knows its true k-th distance is at most
-    its k-th candidate's, so pass 2 probes it at the first width w' (w doubled) with
-    ``B w'^2`` above that distance, which must contain all its true neighbours. Both passes
-    are joins on (score, pattern, cell), so pairs are only formed between nearby rows.
+    Exact search without forming all receiver-donor pairs. Donors are divided into regions of
+    about ``region_rows``, however many donors there are. A receiver first meets the donors of one
+    region, the one that holds it; its k-th distance there bounds the true one. It then meets the
+    donors of the regions within that bound, and only those as near as the bound leave the task.
 
-    Outliers would need cells as wide as the data. They, and receivers with fewer than k
-    candidates, are compared with the bounds of donor boxes instead, and then only with the
-    donors of boxes that can hold a neighbour.
+    Outliers are about as far from most regions as from their neighbours. Receivers that more than
+    ``most_regions`` regions could serve are compared with the bounds of donor boxes instead, which
+    are narrow where outliers look, and then only with the donors of boxes that can hold a neighbour.
 
     Returns ``(SK_ID_CURR, <score columns>)`` for every applicant.
     """
@@ -241,165 +226,128 @@ def knn_impute(applicant: DataFrame, k: int = 5, score_columns: Sequence[str] =
     n_dims = len(dims)
     params = fit_standardizer(applicant, dims, labelled(applicant))
     z = cut_lineage(apply_standardizer(applicant, params, prefix="z_", keep=[KEY, "TARGET", *score_columns]))
-    axes = _grid_axes(z, dims, score_columns, n_axes)
-    zcols = [f"z_{d}" for d in dims]
-    stats = z.agg(*[F.min(c).alias(f"lo_{c}") for c in zcols], *[F.max(c).alias(f"hi_{c}") for c in zcols],
-                  F.count(F.lit(1)).alias("n")).first()
-    span = max([(stats[f"hi_{c}"] - stats[f"lo_{c}"]) for c in zcols if stats[f"hi_{c}"] is not None] or [0.0])
-    w_min = (30.0 / max(1, stats["n"])) ** (1.0 / n_axes)
-    bound = n_dims / (n_dims - 1)
     means_row = labelled(applicant).agg(*[F.avg(c).alias(c) for c in score_columns]).first()
 
-    coords = F.array(*[F.col(c) for c in zcols])
-    base = z.select(KEY, "TARGET", *score_columns, coords.alias("v"))
-    axis_lit = F.array(*[F.array(*[F.lit(a) for a in ax]) for ax in axes])
-
-    def with_axes(df, vcol):
-        ax = F.element_at(axis_lit, F.col("ci") + 1)
-        g = [F.element_at(F.col(vcol), F.element_at(ax, i + 1) + 1) for i in range(n_axes)]
-        mask = sum(F.when(g[i].isNotNull(), 1 << i).otherwise(0) for i in range(n_axes))
-        return df.withColumn("_g", F.array(*g)).withColumn("_mask", mask)
-
     recv_parts, donor_parts = [], []
     for ci, c in enumerate(score_columns):
-        recv_parts.append(base.where(F.col(c).isNull())
-                          .select(F.lit(ci).alias("ci"), F.col(KEY).alias("rid"), F.col("v").alias("rv")))
-        donor_parts.append(base.where(F.col(c).isNotNull() & F.col("TARGET").isNotNull())
-                           .select(F.lit(ci).alias("ci"), F.col(KEY).alias("did"), F.col("v").alias("dv"),
-                                   F.col(c).alias("dval")))
-    receivers, donors = recv_parts[0], donor_parts[0]
-    for r_, d_ in zip(recv_parts[1:], donor_parts[1:]):
-        receivers, donors = receivers.unionByName(r_), donors.unionByName(d_)
-    receivers = cut_lineage(with_axes(receivers, "rv"))
-    donors = cut_lineage(with_axes(donors, "dv"))
-
-    all_masks = list(range(1 << n_axes))
-    # Donor patterns (which grid coordinates a donor has) that occur, per score: a receiver
-    # probes only those, not all 2^n_axes. At most len(score_columns) x 2^n_axes rows.
-    seen = {(r["ci"], r["_mask"]) for r in donors.select("ci", "_mask").distinct().collect()}
-    present = F.array(*[F.array(*[F.lit(m) for m in all_masks if (ci, m) in seen] or [F.lit(-1)])
-                        for ci in range(len(score_columns))])
-    subset_map = F.create_map(*itertools.chain.from_iterable(
-        (F.lit(m), F.array(*[F.lit(x) for x in _mask_subsets(m, n_axes)])) for m in all_masks))
-    offsets = list(itertools.product((-1, 0, 1), repeat=n_axes))
-    neighbour_arrays = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
-
-    w0 = {ci: w_min for ci in range(len(score_columns))}
-
-    def base_width():
-        return F.element_at(F.array(*[F.lit(float(w0[ci])) for ci in sorted(w0)]), F.col("ci") + 1)
-
-    def width(level_col):
-        return base_width() * F.pow(F.lit(2.0), level_col.cast("double"))
-
-    def cell_key(mask_col, cells):
-        return F.array(*[F.when(mask_col.bitwiseAND(1 << i) != 0, cells[i]).otherwise(F.lit(0))
-                         for i in range(n_axes)])
-
-    def closest(pairs: DataFrame) -> DataFrame:
-        """The k nearest donors of each receiver among pairs, summed up."""
-        diffs = [F.when(F.col("rv")[j].isNotNull() & F.col("dv")[j].isNotNull(),
-                        F.pow(F.col("rv")[j] - F.col("dv")[j], 2)) for j in range(n_dims)]
-        shared = sum(F.when(d.isNotNull(), 1).otherwise(0) for d in diffs)
-        sumsq = sum(F.coalesce(d, F.lit(0.0)) for d in diffs)
-        cand = (pairs.select("ci", "lvl", "rid", "did", "dval", shared.alias("s"), sumsq.alias("ss"))
-                .where(F.col("s") > 0)
-                .withColumn("d2", F.lit(float(n_dims)) / F.col("s") * F.col("ss")))
-        top = (cand.withColumn("rk", F.row_number().over(Window.partitionBy("ci", "rid").orderBy("d2", "did")))
-               .where(F.col("rk") <= k))
-        return top.groupBy("ci", "rid", "lvl").agg(F.count(F.lit(1)).alias("m"), F.max("d2").alias("kth"),
-                                                   F.avg("dval").alias("fill"))
-
-    def search(recv_levels: DataFrame, levels: list[int]) -> DataFrame:
-        """Top-k candidates of receivers, each probing at its own level."""
-        d_idx = (donors.withColumn("lvl", F.explode(F.array(*[F.lit(x) for x in levels])))
-                 .withColumn("tmask", F.explode(subset_map[F.col("_mask")])))
-        d_cells = [F.floor(F.col("_g")[i] / width(F.col("lvl"))).cast("long") for i in range(n_axes)]
-        d_idx = d_idx.select("ci", "lvl", "did", "dv", "dval", F.col("_mask").alias("pmask"), "tmask",
-                             cell_key(F.col("tmask"), d_cells).alias("cell"))
-        r_cells = [F.floor(F.col("_g")[i] / width(F.col("lvl"))).cast("long") for i in range(n_axes)]
-        probe = (recv_levels.withColumn("_cell", F.array(*r_cells))
-                 .withColumn("pmask", F.explode(F.element_at(present, F.col("ci") + 1)))
-                 .withColumn("tmask", F.col("pmask").bitwiseAND(F.col("_mask")))
-                 .withColumn("_off", F.explode(neighbour_arrays))
-                 # one probe per neighbouring cell on T: offsets off T must be 0
-                 .where(_all([(F.col("tmask").bitwiseAND(1 << i) != 0) | (F.col("_off")[i] == 0)
-                              for i in range(n_axes)]))
-                 .select("ci", "lvl", "rid", "rv", "pmask", "tmask",
-                         cell_key(F.col("tmask"), [F.col("_cell")[i] + F.col("_off")[i]
-                                                   for i in range(n_axes)]).alias("cell")))
-        # Both sides hash-partitioned on the join keys with an explicit count: the join
-        # multiplies rows, so its input size says nothing about its work and must not be
-        # coalesced. A cell holding more than `cell_rows` donors is crowded: its donors are
-        # spread over ceil(count / cell_rows) salt buckets and its probes are copied once
-        # per bucket, so the cell is joined by several tasks. Other cells are not copied.
-        # The crowded-cell table has at most (index rows / cell_rows) rows.
-        cell_keys = ["ci", "lvl", "pmask", "tmask", "cell"]
-        hot = (d_idx.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > cell_rows)
-               .select(*cell_keys, F.ceil(F.col("_n") / F.lit(cell_rows)).cast("long").alias("_ns")))
-        hot = cut_lineage(hot)
-        if hot.count() <= HOT_CELL_BROADCAST_ROWS:
-            hot = F.broadcast(hot)
-        keys = cell_keys + ["_salt"]
-        d_idx = (d_idx.join(hot, cell_keys, "left")
-                 .withColumn("_salt", F.pmod(F.xxhash64("did"), F.coalesce(F.col("_ns"), F.lit(1))))
-                 .drop("_ns"))
-        probe = (probe.join(hot, cell_keys, "left")
-                 .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                           F.coalesce(F.col("_ns"), F.lit(1)) - 1)))
-                 .drop("_ns"))
-        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")),
-                    spark.sparkContext.defaultParallelism)
-        pairs = probe.repartition(parts, *keys).join(d_idx.repartition(parts, *keys), on=keys, how="inner")
-        return closest(pairs)
-
-    # Pilot: about `pilot` receivers per score, chosen by key hash, searched at a width
-    # whose probed block would hold about 20 k donors if donors spread evenly over +-2
-    # standard deviations. Their k-th candidate distances bound the true ones from above;
-    # the 90th percentile sets each score's pass-1 width, so most receivers settle in
-    # pass 1. The pilot's work is pilot x (donors near it), not pilot x all donors.
-    final_level = max(0, math.ceil(math.log2(span / w_min))) + 1 if span > 0 else 0
-    counts = {r["ci"]: (r["nr"], r["nd"]) for r in
-              receivers.groupBy("ci").agg(F.count(F.lit(1)).alias("nr")).join(
-                  donors.groupBy("ci").agg(F.count(F.lit(1)).alias("nd")), "ci", "full").collect()}
-    share = F.element_at(F.array(*[F.lit(min(1.0, pilot / max(1, counts.get(ci, (0, 0))[0] or 0)))
-                                   for ci in range(len(score_columns))]), F.col("ci") + 1)
-    n_donors = max([nd or 0 for _, nd in counts.values()] or [0])
-    w_pilot = 4.0 * (20.0 * k / (3 ** n_axes * max(1, n_donors))) ** (1.0 / n_axes)
-    pilot_level = max(0, min(final_level, math.ceil(math.log2(max(w_pilot, w_min) / w_min))))
-    sample = receivers.where(hash_unit("knn-pilot", F.col("rid")) < share).withColumn("lvl", F.lit(pilot_level))
-    kth_rows = search(sample, [pilot_level]).where(F.col("m") >= k).groupBy("ci").agg(
-        F.percentile_approx("kth", 0.9, 1000).alias("q")).collect()
-    for r in kth_rows:
-        if r["q"] is not None and r["q"] > 0:
-            w0[r["ci"]] = max(w_min, math.sqrt(r["q"] / bound))
-
-    first = cut_lineage(search(receivers.withColumn("lvl", F.lit(0)), [0]))
-    ok = (F.col("m") >= k) & (F.col("kth") <= F.lit(bound) * base_width() * base_width())
-    settled = first.where(ok).select("ci", "rid", "fill")
-    # Level whose bound B (w0 2^L)^2 covers the k-th candidate distance found so far.
-    need = F.ceil(F.log2(F.sqrt(F.col("kth") / F.lit(bound)) / base_width()))
-    level = F.when(F.col("m") >= k, F.greatest(need, F.lit(1))).cast("int")
-    pending = receivers.join(first.select("ci", "rid", "m", "kth"), ["ci", "rid"], "left")
-    todo = cut_lineage(pending.where(~F.coalesce(ok, F.lit(False)))
-                       .withColumn("lvl", level).drop("m", "kth"))
-    near = F.coalesce(F.col("lvl") <= WIDEST_LEVEL, F.lit(False))
-    settled = settled.unionByName(
-        search(todo.where(near), list(range(1, WIDEST_LEVEL + 1))).select("ci", "rid", "fill"))
+        # Receivers lack the score itself, so that it counts for no donor either.
+        coords = [F.lit(None).cast("double") if d == c else F.col(f"z_{d}") for d in dims]
+        lacks = sum((x.isNull().cast("int") * (1 << j) for j, x in enumerate(coords)), F.lit(0))
+        some = lacks < (1 << n_dims) - 1
+        recv_parts.append(z.where(F.col(c).isNull() & some)
+                          .select(F.lit(ci).alias("ci"), F.col(KEY).alias("rid"), F.array(*coords).alias("rv")))
+        donor_parts.append(z.where(F.col(c).isNotNull() & F.col("TARGET").isNotNull() & some)
+                           .select(F.lit(ci).alias("ci"), F.col(KEY).alias("did"), F.array(*coords).alias("dv"),
+                                   F.col(c).alias("dval"), lacks.alias("lacks")))
+    receivers, donors = reduce(DataFrame.unionByName, recv_parts), reduce(DataFrame.unionByName, donor_parts)
+    # Of donors in one place only the k smallest keys can be among the nearest.
+    alike = Window.partitionBy("ci", "dv").orderBy("did")
+    donors = donors.withColumn("_copy", F.row_number().over(alike)).where(F.col("_copy") <= k).drop("_copy")
+    donors = cut_lineage(donors)
+    regions = fit_donor_regions(donors, n_dims, region_rows)
+
+    def place(batches):
+        """Donors with their region."""
+        for batch in batches:
+            ci, lacks, points = batch["ci"].to_numpy(), batch["lacks"].to_numpy(), _points(batch["dv"], n_dims)
+            region = np.zeros(len(points), np.int64)
+            for score, sets in regions.items():
+                for lacking, parts in sets.items():
+                    own = (ci == score) & (lacks == lacking)
+                    region[own] = parts.holding(points[own])
+            yield _with(batch, region=region)
+
+    def settle(batches):
+        """Receivers with the region of the most frequent kind of donors that holds them."""
+        for batch in batches:
+            ci, points = batch["ci"].to_numpy(), _points(batch["rv"], n_dims)
+            region = np.full(len(points), -1)
+            for score, sets in regions.items():
+                region[ci == score] = next(iter(sets.values())).holding(points[ci == score])
+            yield _with(batch, region=region).filter(pa.array(region >= 0))
+
+    def bound(here: pa.Table, held: pa.Table) -> pa.Table:
+        """Receivers with their k-th distance to the donors of a region."""
+        kth = np.full(len(here), np.inf)
+        if len(here) and len(held) >= k:
+            for some, far in squared_distances(_points(here["rv"], n_dims), _points(held["dv"], n_dims)):
+                kth[some] = np.partition(far, k - 1, axis=1)[:, k - 1]
+        return _with(here.select(["ci", "rid", "rv"]), kth=kth)
+
+    def reach(batches):
+        """Receivers beside each region within their bound, or beside -1 if those are too many."""
+        for batch in batches:
+            for at in range(0, len(batch), 4096):
+                rows = batch.slice(at, 4096)
+                ci, kth, points = rows["ci"].to_numpy(), rows["kth"].to_numpy(), _points(rows["rv"], n_dims)
+                who, region = [np.zeros(0, int)], [np.zeros(0, int)]
+                for score, sets in regions.items():
+                    own = np.flatnonzero(ci == score)
+                    for lacking, parts in sets.items():
+                        has = [j for j in range(n_dims) if not lacking >> j & 1]
+                        shared = (~np.isnan(points[own][:, has])).sum(axis=1)
+                        usable = own[shared > 0]
+                        # The margin covers rounding; it can only let in a region too many.
+                        limits = kth[usable] * shared[shared > 0] / n_dims * (1 + 1e-9)
+                        found, names = parts.within(points[usable], limits)
+                        who.append(usable[found])
+                        region.append(names)
+                who, region = np.concatenate(who), np.concatenate(region)
+                many = np.bincount(who, minlength=len(rows)) > most_regions
+                who, region = (np.concatenate([who[~many[who]], np.flatnonzero(many)]),
+                               np.concatenate([region[~many[who]], np.full(many.sum(), -1)]))
+                yield _with(rows.take(pa.array(who)), region=region)
+
+    def meet(here: pa.Table, held: pa.Table) -> pa.Table:
+        """The up to k nearest donors of a region for each receiver, if within its bound."""
+        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        if len(here) and len(held):
+            kth, did = here["kth"].to_numpy(), held["did"].to_numpy()
+            for some, far in squared_distances(_points(here["rv"], n_dims), _points(held["dv"], n_dims)):
+                row, donor = np.nonzero(far <= kth[some, None])
+                d2 = far[row, donor]
+                order = np.lexsort((did[donor], d2, row))
+                row, donor, d2 = row[order], donor[order], d2[order]
+                best = np.arange(len(row)) - np.searchsorted(row, row) < k
+                found.append((some[row[best]], donor[best], d2[best]))
+        row, donor, d2 = (np.concatenate(x) for x in zip(*found))
+        return _with(pa.Table.from_arrays([*here.select(["ci", "rid"]).take(row).columns,
+                                           *held.select(["did", "dval"]).take(donor).columns],
+                                          names=["ci", "rid", "did", "dval"]), d2=d2)
+
+    # Dealt by region with an explicit count: work grows with pairs, not with the size of the rows.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), spark.sparkContext.defaultParallelism)
+    donor_row, receiver_row = "ci int, did long, dv array<double>, dval double", "ci int, rid long, rv array<double>"
+    by_region = (donors.mapInArrow(place, f"{donor_row}, lacks int, region long").drop("lacks")
+                 .repartition(tasks, "region").groupBy("region"))
+    bounded = cut_lineage(receivers.mapInArrow(settle, f"{receiver_row}, region long")
+                          .repartition(tasks, "region").groupBy("region").cogroup(by_region)
+                          .applyInArrow(bound, f"{receiver_row}, kth double"))
+    probes = bounded.mapInArrow(reach, f"{receiver_row}, kth double, region long")
+    near = (probes.where("region >= 0").repartition(tasks, "region").groupBy("region").cogroup(by_region)
+            .applyInArrow(meet, "ci int, rid long, did long, dval double, d2 double"))
 
     own = [dims.index(c) if c in dims else None for c in score_columns]
     placed, boxes = donor_boxes(donors, own, n_dims)
     boxes = cut_lineage(boxes)
-    pieces = F.ceil(F.col("n") / cell_rows)  # full boxes are divided among tasks
-    probes = (boxes_in_reach(todo.where(~near), boxes, k, n_dims)
+    pieces = F.ceil(F.col("n") / region_rows)  # full boxes are divided among tasks
+    outliers = cut_lineage(probes.where("region < 0").select("ci", "rid", "rv"))
+    probes = (boxes_in_reach(outliers, boxes, k, n_dims)
               .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))))
     held = (placed.join(F.broadcast(boxes.select("ci", "box", "n")), ["ci", "box"])
             .withColumn("piece", F.pmod(F.xxhash64("did"), pieces))
             .select("ci", "box", "piece", "did", "dv", "dval"))
-    settled = settled.unionByName(
-        closest(probes.join(held, ["ci", "box", "piece"])).select("ci", "rid", "fill"))
-
+    diffs = [F.when(F.col("rv")[j].isNotNull() & F.col("dv")[j].isNotNull(),
+                    F.pow(F.col("rv")[j] - F.col("dv")[j], 2)) for j in range(n_dims)]
+    shared = sum(F.when(d.isNotNull(), 1).otherwise(0) for d in diffs)
+    sumsq = sum(F.coalesce(d, F.lit(0.0)) for d in diffs)
+    far = (probes.join(held, ["ci", "box", "piece"])
+           .select("ci", "rid", "did", "dval", shared.alias("s"), sumsq.alias("ss")).where(F.col("s") > 0)
+           .select("ci", "rid", "did", "dval", (F.lit(float(n_dims)) / F.col("s") * F.col("ss")).alias("d2")))
+
+    nearest = Window.partitionBy("ci", "rid").orderBy("d2", "did")
+    settled = (near.unionByName(far).withColumn("rk", F.row_number().over(nearest)).where(F.col("rk") <= k)
+               .groupBy("ci", "rid").agg(F.avg("dval").alias("fill")))
     wide = settled.groupBy("rid").pivot("ci", list(range(len(score_columns)))).agg(F.first("fill"))
     wide = wide.select(F.col("rid").alias(KEY),
                        *[F.col(str(ci)).alias(f"_fill_{ci}") for ci in range(len(score_columns))])

@@ -12,6 +12,7 @@ from credspark.operators import graph as G
 from credspark.operators.impute import (SEARCH_COLUMNS, boxes_in_reach, donor_boxes, knn_impute,
                                          median_impute_employment, mode_value)
 from credspark.operators.profiling import population_drift
+from credspark.operators.regions import fit_regions, squared_distances
 from credspark.operators.rollups import roll_rates
 from credspark.session import publish, published
 from credspark.sources.loan_tables import SCHEMAS, SchemaError, conform
@@ -158,12 +159,12 @@ def _crowd(n=1500):
     return rows
 
 
-def test_knn_equals_brute_force_with_absurd_incomes(spark):
-    rows = _crowd()
+def _assert_filled_from_nearest(rows, filled):
+    """Compare filled scores with the means of the five nearest donors, found among all."""
     table = np.array([[np.nan if r[c] is None else r[c] for c in SEARCH_COLUMNS] for r in rows])
     known = np.array([r["TARGET"] is not None for r in rows])
     z = (table - np.nanmean(table[known], axis=0)) / np.nanstd(table[known], axis=0, ddof=1)
-    got = {r["SK_ID_CURR"]: r for r in knn_impute(_app(spark, rows)).collect()}
+    got = {r["SK_ID_CURR"]: r for r in filled.collect()}
     for column in ("EXT_SOURCE_1", "EXT_SOURCE_3"):
         at = SEARCH_COLUMNS.index(column)
         donors = np.flatnonzero(known & ~np.isnan(table[:, at]))
@@ -174,6 +175,36 @@ def test_knn_equals_brute_force_with_absurd_incomes(spark):
             assert got[i][column] == pytest.approx(table[best, at].mean()), (column, i)
 
 
+def test_knn_equals_brute_force_with_absurd_incomes(spark):
+    rows = _crowd()
+    _assert_filled_from_nearest(rows, knn_impute(_app(spark, rows)))
+
+
+def test_knn_equals_brute_force_over_many_regions(spark):
+    rows = _crowd()
+    _assert_filled_from_nearest(rows, knn_impute(_app(spark, rows), region_rows=30, most_regions=15))
+
+
+def test_neighbours_lie_in_few_regions_however_many_there_are():
+    rnd = np.random.default_rng(4)
+    met = []
+    for n in (8_000, 64_000):
+        donors, receivers = rnd.normal(size=(n, 3)), rnd.normal(size=(50, 3))
+        receivers[::7, 1] = np.nan
+        regions = fit_regions(donors, 50)
+        kth, near = np.zeros(50), {}
+        for some, far in squared_distances(receivers, donors):
+            kth[some] = np.sort(far, axis=1)[:, 4]
+            near |= {i: set(np.argsort(row)[:5]) for i, row in zip(some, far)}
+        shared = (~np.isnan(receivers)).sum(axis=1)
+        who, region = regions.within(receivers, kth * shared / 3 * (1 + 1e-9))
+        home = regions.holding(donors)
+        for i in range(50):
+            assert {home[j] for j in near[i]} <= set(region[who == i])
+        met.append(len(np.flatnonzero(shared[who] == 3)) / (shared == 3).sum())
+    assert max(met) < 10 and met[1] < 1.5 * met[0], met
+
+
 def test_an_outlier_meets_few_donors(spark):
     rnd = random.Random(3)
     donors = spark.createDataFrame(
